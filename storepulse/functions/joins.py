@@ -1,0 +1,34 @@
+"""Joins against a side whose size is checked at run time.
+
+A side is broadcast only after counting its rows: below the limit every task
+gets a copy and the large side is never shuffled, so a hot key on the large
+side cannot skew the join.  Above the limit the join falls back to a shuffle
+join, which adaptive execution splits when a key is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Key-only sides below this many rows are broadcast (about 16 MB of longs).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The side is persisted before counting so it is computed once; a lost
+    executor only means recomputing it from its lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
+
+
+def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``left.join(right, on, how)`` broadcasting ``right`` only if it is small."""
+    return left.join(checked_small(right, max_rows), on, how)

@@ -32,10 +32,7 @@ def read_requests(
     one request).
     """
     if streaming:
-        reader = spark.readStream.schema(schemas.REQUESTS)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.format(fmt).load(path)
+        df = stream_files(spark, path, schemas.REQUESTS, fmt, max_files_per_trigger)
     else:
         df = spark.read.schema(schemas.REQUESTS).format(fmt).load(path)
     if endpoint is not None:
@@ -43,6 +40,29 @@ def read_requests(
     return df
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def stream_files(spark: SparkSession, path: str, schema, fmt: str = "parquet",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the files of a table.
+
+    A file source watches a folder; a table stored as one file is read by
+    watching its folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).load(folder or "/")
+    return reader.load(path)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id: rows sharing a request_id are identical copies."""
     return requests.dropDuplicates(["request_id"])
