@@ -8,7 +8,6 @@ join, which adaptive execution splits when a key is skewed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +18,13 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def checked_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The side is persisted before counting so it is computed once; a lost
-    executor only means recomputing it from its lineage.
+    Counting runs the side once more; callers pass sides that are cheap to
+    recompute (distinct keys over an already written table), so nothing is
+    cached and nothing has to be released in long-running jobs.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",

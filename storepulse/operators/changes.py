@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from storepulse import schemas
 from storepulse.functions.decimals import money
 from storepulse.functions.orders import distinct_lines, line_total
+from storepulse.functions.ordering import with_ordered_bucket
 
 
 def apply_defaults(df: DataFrame, table: str, now) -> DataFrame:
@@ -49,37 +50,18 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def _order_value(col: Column, dtype: str) -> Column:
-    if dtype == "timestamp":
-        return F.unix_micros(col).cast("double")
-    return col.cast("double")
-
-
 def assign_ids(rows: DataFrame, order_by: list[str], start_after: int | Column,
                id_column: str = "new_id", buckets: int | None = None) -> DataFrame:
     """Number ``rows`` 1, 2, ... in ``order_by`` order, plus ``start_after``.
 
     A global ``row_number`` would pull every row into one task.  Instead rows
-    go to ordered buckets by quantiles of the leading sort column (bounds are
-    computed once, so every recomputation puts a row in the same bucket);
-    each bucket is numbered on its own, and a running total of the bucket
-    sizes (one row per bucket) supplies its offset.
+    go to ordered buckets by quantiles of the leading sort column; each bucket
+    is numbered on its own, and a running total of the bucket sizes (one row
+    per bucket) supplies its offset.
     """
-    spark = rows.sparkSession
-    lead = order_by[0]
-    dtype = dict(rows.dtypes)[lead]
-    n = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 4096)
-    keyed = rows.withColumn("_ord", _order_value(F.col(lead), dtype))
-    bounds = keyed.approxQuantile("_ord", [i / n for i in range(1, n)], 0.0005) if n > 1 else []
-    bounds = sorted(set(b for b in bounds if b is not None))
-    if bounds:
-        edges = F.array(*[F.lit(float(b)) for b in bounds])
-        bucket = F.size(F.filter(edges, lambda edge: edge < F.col("_ord")))
-    else:
-        bucket = F.lit(0)
-    keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0)).cast("int"))
+    keyed = with_ordered_bucket(rows, order_by[0], "_bucket", buckets)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: the running total is a window over at most n rows.
+    # One row per bucket: the running total is a window over at most a few thousand rows.
     offsets = sizes.select(
         "_bucket",
         (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"))
@@ -88,7 +70,7 @@ def assign_ids(rows: DataFrame, order_by: list[str], start_after: int | Column,
     return (keyed.join(F.broadcast(offsets), "_bucket", "inner")
             .withColumn(id_column, (start + F.col("_offset")
                                     + F.row_number().over(within)).cast("bigint"))
-            .drop("_ord", "_bucket", "_offset"))
+            .drop("_bucket", "_offset"))
 
 
 def recompute_order_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -245,15 +245,23 @@ def _code(status: Column) -> Column:
     return expr.cast("int")
 
 
-def route_feedback(requests: DataFrame, customers: DataFrame, products: DataFrame,
-                   secret: str | None) -> DataFrame:
-    """One routed row per distinct feedback request: outcome, code and payload columns.
+def parse_feedback_requests(requests: DataFrame, secret: str | None) -> DataFrame:
+    """Authorized, coerced and validated feedback requests, one row per request_id.
 
     Rows sharing a request_id are identical copies; they are parsed and then
     reduced to one, so filters on parsed values stay above that step.
     """
-    authorized = authorize_requests(requests, secret)
-    parsed = distinct_requests(parse_feedback(authorized))
+    return distinct_requests(parse_feedback(authorize_requests(requests, secret)))
+
+
+def parse_inventory_requests(requests: DataFrame, secret: str | None) -> DataFrame:
+    """Authorized, coerced and validated inventory requests, one row per request_id."""
+    return distinct_requests(parse_inventory(authorize_requests(requests, secret)))
+
+
+def route_parsed_feedback(parsed: DataFrame, customers: DataFrame,
+                          products: DataFrame) -> DataFrame:
+    """Outcome and status code of each parsed feedback request."""
     parsed = flag_known(parsed, "customer_id", customers, "customer_id", "_customer_known")
     parsed = flag_known(parsed, "product_id", products, "product_id", "_product_known")
     unstorable = F.coalesce(
@@ -270,10 +278,8 @@ def route_feedback(requests: DataFrame, customers: DataFrame, products: DataFram
     ).withColumn("response_status_code", _code(F.col("execution_status")))
 
 
-def route_inventory(requests: DataFrame, inventory: DataFrame, secret: str | None) -> DataFrame:
-    """One routed row per distinct inventory request."""
-    authorized = authorize_requests(requests, secret)
-    parsed = distinct_requests(parse_inventory(authorized))
+def route_parsed_inventory(parsed: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Outcome and status code of each parsed inventory request."""
     parsed = flag_known(parsed, "product_id", inventory, "product_id", "_stock_known")
     unstorable = F.coalesce(
         F.col("_unstorable"),
@@ -287,6 +293,17 @@ def route_inventory(requests: DataFrame, inventory: DataFrame, secret: str | Non
     ).withColumn("response_status_code", _code(F.col("execution_status")))
 
 
+def route_feedback(requests: DataFrame, customers: DataFrame, products: DataFrame,
+                   secret: str | None) -> DataFrame:
+    """One routed row per distinct feedback request: outcome, code and payload columns."""
+    return route_parsed_feedback(parse_feedback_requests(requests, secret), customers, products)
+
+
+def route_inventory(requests: DataFrame, inventory: DataFrame, secret: str | None) -> DataFrame:
+    """One routed row per distinct inventory request."""
+    return route_parsed_inventory(parse_inventory_requests(requests, secret), inventory)
+
+
 ROUTE_COLUMNS = ["request_id", "endpoint", "workflow_name", "event_source", "execution_status",
                  "response_status_code"]
 

@@ -112,6 +112,25 @@ def _routed_inventory(spark: SparkSession, root: str, secret: str) -> DataFrame:
     return ingest.route_inventory(_requests(spark, root, INVENTORY_ENDPOINT), t.inventory, secret)
 
 
+def _written_routed_feedback(spark: SparkSession, root: str, secret: str, out: str) -> DataFrame:
+    """Routed feedback requests, parsed once and routed once, each step written
+    under ``out`` so every output below reads the same decided rows."""
+    t = ShopTables(spark, root)
+    parsed = sinks.materialize(
+        ingest.parse_feedback_requests(_requests(spark, root, FEEDBACK_ENDPOINT), secret),
+        f"{out}/_parsed")
+    return sinks.materialize(ingest.route_parsed_feedback(parsed, t.customers, t.products),
+                             f"{out}/_routed")
+
+
+def _written_routed_inventory(spark: SparkSession, root: str, secret: str, out: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    parsed = sinks.materialize(
+        ingest.parse_inventory_requests(_requests(spark, root, INVENTORY_ENDPOINT), secret),
+        f"{out}/_parsed")
+    return sinks.materialize(ingest.route_parsed_inventory(parsed, t.inventory), f"{out}/_routed")
+
+
 def route_requests(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Outcome and status code of every feedback and inventory request."""
     return (_routed_feedback(spark, root, secret).select(*ingest.ROUTE_COLUMNS)
@@ -187,7 +206,7 @@ def append_feedback(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET
     published at ``out`` (a fresh work folder by default)."""
     out = out or sinks.new_run_dir(spark, "append_feedback")
     t = ShopTables(spark, root)
-    routed = sinks.materialize(_routed_feedback(spark, root, secret), f"{out}/_routed")
+    routed = _written_routed_feedback(spark, root, secret, out)
     outcomes = _feedback_outcomes(routed, t.customer_feedback)
     new_rows = (outcomes.filter(F.col("execution_status") == "success")
                 .select(*schemas.CUSTOMER_FEEDBACK.fieldNames()))
@@ -214,7 +233,7 @@ def ingest_feedback_batch(spark: SparkSession, root: str, secret: str = DEFAULT_
     """
     out = out or sinks.new_run_dir(spark, "ingest_feedback_batch")
     t = ShopTables(spark, root)
-    routed = sinks.materialize(_routed_feedback(spark, root, secret), f"{out}/_routed")
+    routed = _written_routed_feedback(spark, root, secret, out)
     outcomes = sinks.materialize(_feedback_outcomes(routed, t.customer_feedback),
                                  f"{out}/_outcomes")
     new_rows = (outcomes.filter(F.col("execution_status") == "success")
@@ -237,7 +256,7 @@ def ingest_inventory_batch(spark: SparkSession, root: str, secret: str = DEFAULT
     """
     out = out or sinks.new_run_dir(spark, "ingest_inventory_batch")
     t = ShopTables(spark, root)
-    routed = sinks.materialize(_routed_inventory(spark, root, secret), f"{out}/_routed")
+    routed = _written_routed_inventory(spark, root, secret, out)
     updates = sinks.materialize(ingest.successful_inventory_updates(routed),
                                 f"{out}/inventory_updates")
     sinks.write_table(append_audit_rows(t.workflow_execution_logs,

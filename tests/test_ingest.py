@@ -304,3 +304,32 @@ def test_batch_equals_updates_applied_one_at_a_time(spark, dims, updates):
         qty = body["quantity_on_hand"]
         level = body.get("reorder_level", level)
     assert (batch.quantity_on_hand, batch.reorder_level) == (qty, level)
+
+
+def test_stock_history_matches_row_by_row_replay(spark, dims):
+    """Bucketed history equals replaying each product's updates one by one."""
+    from storepulse.operators.stock import stock_history
+
+    rows = []
+    rid = 0
+    for minute in range(40):
+        for product in (5, 5, 5, 6):
+            rid += 1
+            level = None if rid % 3 else rid % 17
+            rows.append((rid, T0 + dt.timedelta(minutes=minute, seconds=rid % 7), product,
+                         (rid * 13) % 41, level))
+    updates = spark.createDataFrame(
+        rows, "request_id bigint, received_at timestamp, product_id bigint, "
+              "quantity_on_hand int, reorder_level int")
+    inventory = spark.createDataFrame(
+        [(50, 5, 22, 25, "a", T0), (49, 6, 3, 4, "b", T0), (51, 6, 99, 1, "c", T0)],
+        schemas.INVENTORY)
+    got = {r.request_id: r for r in stock_history(inventory, updates, buckets=7).collect()}
+    state = {5: (22, 25), 6: (3, 4)}
+    for rid, _, product, qty, level in sorted(rows, key=lambda r: (r[1], r[0])):
+        prev, lvl = state[product]
+        lvl = level if level is not None else lvl
+        row = got[rid]
+        assert (row.previous_quantity, row.new_quantity, row.level) == (prev, qty, lvl)
+        assert row.fell_below == (prev > lvl and qty <= lvl)
+        state[product] = (qty, lvl)
