@@ -141,9 +141,9 @@ def table_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
                    check_foreign_keys(tables)]).distinct()
 
 
-# Unique rules whose row_key is a column value rather than the row's key.
-VALUE_KEYED_RULES = {f"unique:{c}": (t, c) for t, cols in schemas.UNIQUE_COLUMNS.items()
-                     for c in cols}
+# Per table, unique rules whose row_key is a column value rather than the row's key.
+VALUE_KEYED_RULES = {t: {f"unique:{c}": c for c in cols}
+                     for t, cols in schemas.UNIQUE_COLUMNS.items()}
 
 
 def quarantine_split(tables: dict[str, DataFrame], violations: DataFrame
@@ -161,13 +161,12 @@ def quarantine_split(tables: dict[str, DataFrame], violations: DataFrame
         rows = tables[table].distinct()
         pk = schemas.PRIMARY_KEYS[table]
         mine = violations.filter(F.col("table_name") == table)
-        by_key = (mine.filter(~F.col("rule").isin(*VALUE_KEYED_RULES))
-                  .groupBy("row_key").agg(F.collect_set("rule").alias("_rules")))
+        value_keyed = VALUE_KEYED_RULES.get(table, {})
+        row_keyed = mine.filter(~F.col("rule").isin(*value_keyed)) if value_keyed else mine
+        by_key = row_keyed.groupBy("row_key").agg(F.collect_set("rule").alias("_rules"))
         flagged = rows.withColumn("_rk", F.col(pk).cast("string"))
         flagged = flagged.join(by_key.withColumnRenamed("row_key", "_rk"), "_rk", "left")
-        for rule, (t, col) in VALUE_KEYED_RULES.items():
-            if t != table:
-                continue
+        for rule, col in value_keyed.items():
             dup = (mine.filter(F.col("rule") == rule)
                    .select(F.col("row_key").alias(f"_dup_{col}"), F.lit(rule).alias(f"_r_{col}")))
             flagged = (flagged.withColumn(f"_dup_{col}", F.col(col).cast("string"))
@@ -184,23 +183,7 @@ def quarantine_split(tables: dict[str, DataFrame], violations: DataFrame
     return out
 
 
-def quarantine_counts(tables: dict[str, DataFrame], violations: DataFrame) -> DataFrame:
-    """Per table: distinct rows, quarantined rows and clean rows."""
-    frames = []
-    for table, (clean, quarantined) in quarantine_split(tables, violations).items():
-        counts = (clean.select(F.lit(0).alias("q"))
-                  .unionByName(quarantined.select(F.lit(1).alias("q")))
-                  .agg(F.count(F.lit(1)).alias("total_rows"),
-                       F.sum("q").cast("bigint").alias("quarantined_rows")))
-        frames.append(counts.select(
-            F.lit(table).alias("table_name"), "total_rows",
-            F.coalesce("quarantined_rows", F.lit(0).cast("bigint")).alias("quarantined_rows"),
-            (F.col("total_rows") - F.coalesce("quarantined_rows", F.lit(0))).cast("bigint")
-            .alias("clean_rows")))
-    return _union(frames)
-
-
-# ---- deletes with the reference actions -------------------------------------
+# ---- deletes with restrict, cascade and set-null actions ---------------------
 
 def delete_restrict(orders: DataFrame, order_items: DataFrame,
                     customer_keys: DataFrame, product_keys: DataFrame) -> DataFrame:

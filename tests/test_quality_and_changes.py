@@ -2,7 +2,7 @@
 
 import pytest
 
-from storepulse.operators import reference_sql
+from storepulse.operators import sql_statement
 from storepulse.plans import ingestion, maintenance, quality, reports
 from tests.compare import assert_same, duck, rows_of_sql
 from tests.conftest import data_dir
@@ -34,13 +34,13 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, name, folder):
     root = f"{data_dir()}/{folder}"
-    assert_same(JOBS[name](spark, root), duck(root), reference_sql(name))
+    assert_same(JOBS[name](spark, root), duck(root), sql_statement(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approximate_order_counts_within_bounds(spark, folder):
     root = f"{data_dir()}/{folder}"
-    _, exact = rows_of_sql(duck(root), reference_sql("product_order_count_exact"))
+    _, exact = rows_of_sql(duck(root), sql_statement("product_order_count_exact"))
     exact = dict(exact)
     approx = dict(r for r in (tuple(x) for x in
                               reports.product_order_count_approx(spark, root).collect()))
@@ -68,7 +68,7 @@ def test_quarantine_counts_add_up(spark):
         assert row.total_rows == con.execute(
             f"SELECT count(*) FROM (SELECT DISTINCT * FROM {table})").fetchone()[0]
     violated = {t for (t,) in con.execute(
-        "SELECT DISTINCT table_name FROM (" + reference_sql("table_quality_audit") + ")").fetchall()}
+        "SELECT DISTINCT table_name FROM (" + sql_statement("table_quality_audit") + ")").fetchall()}
     for table, row in report.items():
         assert (row.quarantined_rows > 0) == (table in violated)
 
@@ -84,3 +84,36 @@ def test_clean_tables_have_no_violations(spark, tmp_path):
     for check in (ops.check_not_null, ops.check_domains, ops.check_ranges,
                   ops.check_type_limits, ops.check_unique):
         assert check(clean).count() == 0
+
+
+def test_quarantine_on_hand_built_tables(spark):
+    """Duplicated keys and duplicated unique values quarantine every holder."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from storepulse import schemas
+    from storepulse.operators import quality as ops
+
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    customers = spark.createDataFrame([
+        (1, "A", "B", "a@x.test", None, "PL", None, "retail", False, t0),
+        (2, "C", "D", "a@x.test", None, "PL", None, "retail", False, t0),
+        (3, "E", "F", "A@x.test", None, "PL", None, "vip", False, t0),
+        (4, "G", "H", "g@x.test", None, "PL", None, "retail", False, t0),
+    ], schemas.CUSTOMERS)
+    products = spark.createDataFrame([
+        (7, "S7", "Lamp", "Light", None, Decimal("1.00"), Decimal("1.00"), True, t0),
+        (7, "S7b", "Lamp", "Light", None, Decimal("1.00"), Decimal("1.00"), True, t0),
+        (8, "S8", "Desk", "Home", None, Decimal("2.00"), Decimal("2.00"), True, t0),
+    ], schemas.PRODUCTS)
+    inventory = spark.createDataFrame([
+        (1, 8, 5, 1, "w", t0), (2, 8, 6, 1, "w", t0), (3, 9, 1, 1, "w", t0),
+    ], schemas.INVENTORY)
+    tables = {"customers": customers, "products": products, "inventory": inventory}
+    violations = ops.table_quality_audit(tables)
+    split = ops.quarantine_split(tables, violations)
+    bad = {t: sorted(r[0] for r in q.select(schemas.PRIMARY_KEYS[t]).collect())
+           for t, (_, q) in split.items()}
+    assert bad == {"customers": [1, 2, 3], "products": [7, 7], "inventory": [1, 2, 3]}
+    clean = {t: c.count() for t, (c, _) in split.items()}
+    assert clean == {"customers": 1, "products": 1, "inventory": 0}

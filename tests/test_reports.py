@@ -2,7 +2,7 @@
 
 import pytest
 
-from storepulse.operators import reference_sql
+from storepulse.operators import sql_statement
 from storepulse.plans import reports
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir, sf_dir
@@ -33,7 +33,7 @@ ORDERED = {"revenue_over_time", "monthly_revenue", "top_products", "latest_feedb
 def test_report_matches_sql(spark, name, folder):
     root = f"{data_dir()}/{folder}"
     df = getattr(reports, name)(spark, root)
-    assert_same(df, duck(root), reference_sql(name), ordered=name in ORDERED)
+    assert_same(df, duck(root), sql_statement(name), ordered=name in ORDERED)
 
 
 def test_totals_agree_with_daily_revenue(spark):

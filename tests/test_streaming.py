@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from storepulse.operators import reference_sql
+from storepulse.operators import sql_statement
 from storepulse.plans import ingestion, reports
 from storepulse.sources.tables import ShopTables
 from storepulse.streaming import health as health_streams
@@ -143,6 +143,6 @@ def test_alerts_count_every_row(spark, root, tmp_path):
     q.awaitTermination()
     got = sorted(rows_of_spark(health_streams.current_alerts(spark, out)))
     expected = sorted(tuple(r) for r in duck(root).execute(
-        reference_sql("auth_failure_alerts")).fetchall())
+        sql_statement("auth_failure_alerts")).fetchall())
     assert got == expected
     assert all(r[3] - r[2] == dt.timedelta(minutes=15) for r in got)
