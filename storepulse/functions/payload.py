@@ -55,14 +55,20 @@ def parse_body(body: Column) -> Column:
 
 
 def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
-                  texts: list[str], dates: list[str], received_at: str) -> DataFrame:
+                  texts: list[str], dates: list[str], received_at: str,
+                  moneys: list[str] | None = None) -> DataFrame:
     """Add the coerced columns of the named top-level body fields.
 
     ``integers`` maps field name to target type (``bigint`` or ``int``).
+    ``moneys`` are amounts with at most two decimal places, stored as
+    ``decimal(10,2)``: ``f`` (NULL unless valid and in range), ``f__number``
+    (exact decimal value), ``f__valid`` (a number with at most two decimals)
+    and ``f__storable``.
     Each stage keeps only the columns later stages read, so every stage's
     generated code stays small enough to be split into methods.
     """
-    names = [*integers, *texts, *dates]
+    moneys = moneys or []
+    names = [*integers, *texts, *dates, *moneys]
     base = list(df.columns)
     c = F.col
 
@@ -103,6 +109,12 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
         keep += [f"{n}__t", f"{n}__s", f"{n}__l", f"{n}__provided"]
         stage.append(F.coalesce((c(f"{n}__provided") & c(f"{n}__empty"))
                                 | (is_string & (s == "")), F.lit(False)).alias(f"{n}__blank"))
+    for n in moneys:
+        t, s, trimmed = c(f"{n}__t"), c(f"{n}__s"), c(f"{n}__trim")
+        is_string = t == F.lit("STRING")
+        exact = (F.when(t.rlike(_NUMERIC_TYPES), s.try_cast("decimal(38,6)"))
+                 .when(is_string & trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("decimal(38,6)")))
+        stage.append(exact.alias(f"{n}__number"))
     for n in texts:
         t, s, d = c(f"{n}__t"), c(f"{n}__s"), c(f"{n}__d")
         whole_text = F.when((d % 1 == 0) & (F.abs(d) < F.lit(1e21)),
@@ -143,6 +155,12 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
                   .alias(f"{n}__inrange")]
     for n in dates:
         stage.append((c(f"{n}__falsy") | c(n).isNotNull()).alias(f"{n}__storable"))
+    for n in moneys:
+        num = c(f"{n}__number")
+        valid = F.coalesce(num.isNotNull() & (num == F.round(num, 2)), F.lit(False))
+        storable = F.coalesce(F.abs(num) < F.lit(10 ** 8), F.lit(True))
+        stage += [valid.alias(f"{n}__valid"), storable.alias(f"{n}__storable"),
+                  F.when(valid & storable, num.cast("decimal(10,2)")).alias(n)]
     df = df.select(*base, *done, *stage)
 
     # 5. typed values and raw audit values

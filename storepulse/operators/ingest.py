@@ -28,7 +28,12 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import payload
 from storepulse.functions.joins import join_checked
-from storepulse.sources.requests import FEEDBACK_ENDPOINT, INVENTORY_ENDPOINT, distinct_requests
+from storepulse.sources.requests import (
+    COMPETITOR_PRICE_ENDPOINT,
+    FEEDBACK_ENDPOINT,
+    INVENTORY_ENDPOINT,
+    distinct_requests,
+)
 
 # Header names that may carry the shared secret, in the order they are tried.
 SECRET_HEADERS = ["x-webhook-secret", "X-Webhook-Secret", "X-WEBHOOK-SECRET"]
@@ -49,16 +54,25 @@ INVENTORY_MESSAGES = [
     "reorder_level must be a number greater than or equal to 0 when provided",
 ]
 
+COMPETITOR_PRICE_MESSAGES = [
+    "product_id is required and must be a positive number",
+    "competitor_name is required and cannot be empty",
+    "competitor_price is required and must be a number greater than or equal to 0 "
+    "with at most two decimals",
+]
+
 # (workflow_name, event_source) written to the audit log per endpoint.
 FLOW_NAMES = {
     FEEDBACK_ENDPOINT: ("customer_feedback_webhook", "customer-feedback-webhook"),
     INVENTORY_ENDPOINT: ("inventory_update_webhook", "inventory-update-webhook"),
+    COMPETITOR_PRICE_ENDPOINT: ("competitor_price_webhook", "competitor-price-webhook"),
 }
 
 # Reply texts.
 SUCCESS_MESSAGES = {
     FEEDBACK_ENDPOINT: "Customer feedback inserted into PostgreSQL",
     INVENTORY_ENDPOINT: "Inventory updated in PostgreSQL",
+    COMPETITOR_PRICE_ENDPOINT: "Competitor price stored",
 }
 UNAUTHORIZED_MESSAGE = "Unauthorized request"
 INVALID_MESSAGE = "Invalid payload"
@@ -180,6 +194,40 @@ def parse_inventory(requests: DataFrame) -> DataFrame:
         c("product_id__raw").alias("_raw_product_id"))
 
 
+def parse_competitor_price(requests: DataFrame) -> DataFrame:
+    """Coerced, validated competitor price observations (one row per input row).
+
+    A price is an exact decimal with at most two places; the url is optional
+    (empty means none); ``checked_at`` defaults to the time of receipt.
+    Names longer than the column allows cannot be stored.
+    """
+    df = payload.coerce_fields(
+        requests, "body", integers={"product_id": "bigint"},
+        texts=["competitor_name", "competitor_product_url"], dates=["checked_at"],
+        received_at="received_at", moneys=["competitor_price"])
+    c = F.col
+    errors = _errors(
+        _failed(c("product_id__whole") & (c("product_id__number") > 0),
+                COMPETITOR_PRICE_MESSAGES[0]),
+        _failed(c("competitor_name") != "", COMPETITOR_PRICE_MESSAGES[1]),
+        _failed(c("competitor_price__valid") & (c("competitor_price__number") >= 0),
+                COMPETITOR_PRICE_MESSAGES[2]))
+    unstorable = _reasons(
+        (~c("product_id__storable"), "product_id is out of range"),
+        (~c("competitor_price__storable"), "competitor_price is out of range"),
+        (F.length("competitor_name") > 255, "competitor_name is longer than 255 characters"),
+        (~c("checked_at__storable"), "checked_at is not a valid date"))
+    return df.select(
+        *requests.columns,
+        "product_id", "competitor_name",
+        F.nullif(c("competitor_product_url"), F.lit("")).alias("competitor_product_url"),
+        "competitor_price", "checked_at",
+        unstorable.isNull().alias("storable"),
+        unstorable.alias("_unstorable"),
+        errors.alias("errors"),
+        c("product_id__raw").alias("_raw_product_id"))
+
+
 FEEDBACK_PAYLOAD_COLUMNS = ["request_id", "customer_id", "product_id", "feedback_type", "rating",
                             "feedback_text", "feedback_date", "storable"]
 INVENTORY_PAYLOAD_COLUMNS = ["request_id", "product_id", "quantity_on_hand", "quantity_provided",
@@ -293,6 +341,26 @@ def route_parsed_inventory(parsed: DataFrame, inventory: DataFrame) -> DataFrame
     ).withColumn("response_status_code", _code(F.col("execution_status")))
 
 
+def parse_competitor_price_requests(requests: DataFrame, secret: str | None) -> DataFrame:
+    """Authorized, coerced and validated price observations, one row per request_id."""
+    return distinct_requests(parse_competitor_price(authorize_requests(requests, secret)))
+
+
+def route_parsed_competitor_price(parsed: DataFrame, products: DataFrame) -> DataFrame:
+    """Outcome and status code of each parsed competitor price request."""
+    parsed = flag_known(parsed, "product_id", products, "product_id", "_product_known")
+    unstorable = F.coalesce(
+        F.col("_unstorable"),
+        _reasons((F.col("product_id").isNotNull() & ~F.col("_product_known"),
+                  "product_id does not exist")))
+    status = _status(F.col("auth_status") == "authorized", F.col("errors"), unstorable)
+    workflow, source = FLOW_NAMES[COMPETITOR_PRICE_ENDPOINT]
+    return parsed.select(
+        "*", F.lit(workflow).alias("workflow_name"), F.lit(source).alias("event_source"),
+        status.alias("execution_status"), unstorable.alias("error_reason")
+    ).withColumn("response_status_code", _code(F.col("execution_status")))
+
+
 def route_feedback(requests: DataFrame, customers: DataFrame, products: DataFrame,
                    secret: str | None) -> DataFrame:
     """One routed row per distinct feedback request: outcome, code and payload columns."""
@@ -351,7 +419,8 @@ def feedback_audit_rows(routed: DataFrame) -> DataFrame:
 
 
 def inventory_audit_rows(routed: DataFrame) -> DataFrame:
-    """Audit rows of routed inventory requests: only product_id is logged."""
+    """Audit rows of routed inventory or competitor price requests: only
+    product_id is logged."""
     none = F.lit(None)
     return _audit(routed, (none, none), (F.col("product_id"), F.col("_raw_product_id")),
                   (none, none), (none, none))

@@ -274,3 +274,48 @@ def stock_history_alerts(spark: SparkSession, root: str, secret: str = DEFAULT_S
     t = ShopTables(spark, root)
     updates = ingest.successful_inventory_updates(_routed_inventory(spark, root, secret))
     return stock_history(t.inventory, updates)
+
+
+COMPETITOR_PRICE_RESULT_COLUMNS = ["request_id", "execution_status", "response_status_code",
+                                   "competitor_price_id", "product_id", "competitor_name",
+                                   "competitor_product_url", "competitor_price", "checked_at"]
+
+
+def ingest_competitor_prices(requests: DataFrame, products: DataFrame,
+                             competitor_prices: DataFrame, logs: DataFrame, secret: str,
+                             out: str) -> DataFrame:
+    """The competitor price flow over a batch of captured requests.
+
+    Authorizes, coerces and validates each distinct request, stores accepted
+    observations under new ids after the current maximum (in arrival order),
+    and publishes under ``out``: ``competitor_prices`` (existing rows plus the
+    new ones), ``workflow_execution_logs`` (one audit row per request, only
+    product_id logged) and ``responses``.  Returns one row per request with
+    its outcome and, for successes, the stored values.
+    """
+    parsed = sinks.materialize(
+        ingest.parse_competitor_price_requests(
+            requests.filter(F.col("endpoint") == ingest.COMPETITOR_PRICE_ENDPOINT), secret),
+        f"{out}/_parsed")
+    routed = sinks.materialize(ingest.route_parsed_competitor_price(parsed, products),
+                               f"{out}/_routed")
+    start = changes.max_key(competitor_prices, "competitor_price_id")
+    ok = routed.filter(F.col("execution_status") == "success")
+    stored = changes.assign_ids(ok, ["received_at", "request_id"], start,
+                                id_column="competitor_price_id")
+    stored = stored.select(*COMPETITOR_PRICE_RESULT_COLUMNS)
+    others = routed.filter(F.col("execution_status") != "success").select(
+        "request_id", "execution_status", "response_status_code",
+        *[F.lit(None).cast(t).alias(c) for c, t in [
+            ("competitor_price_id", "bigint"), ("product_id", "bigint"),
+            ("competitor_name", "string"), ("competitor_product_url", "string"),
+            ("competitor_price", "decimal(10,2)"), ("checked_at", "timestamp")]])
+    outcomes = sinks.materialize(stored.unionByName(others), f"{out}/_outcomes")
+    new_rows = (outcomes.filter(F.col("execution_status") == "success")
+                .select(*schemas.COMPETITOR_PRICES.fieldNames()))
+    sinks.write_table(competitor_prices.unionByName(new_rows), f"{out}/competitor_prices")
+    sinks.write_table(append_audit_rows(logs, ingest.inventory_audit_rows(routed)),
+                      f"{out}/workflow_execution_logs")
+    sinks.write_table(ingest.responses(routed, ingest.COMPETITOR_PRICE_ENDPOINT),
+                      f"{out}/responses")
+    return outcomes

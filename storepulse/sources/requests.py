@@ -14,6 +14,7 @@ from storepulse import schemas
 
 FEEDBACK_ENDPOINT = "customer-feedback"
 INVENTORY_ENDPOINT = "inventory-update"
+COMPETITOR_PRICE_ENDPOINT = "competitor-price"
 
 
 def read_requests(

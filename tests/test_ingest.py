@@ -333,3 +333,52 @@ def test_stock_history_matches_row_by_row_replay(spark, dims):
         assert (row.previous_quantity, row.new_quantity, row.level) == (prev, qty, lvl)
         assert row.fell_below == (prev > lvl and qty <= lvl)
         state[product] = (qty, lvl)
+
+
+# ---- competitor prices --------------------------------------------------------
+
+PRICE_OK = {"product_id": 5, "competitor_name": "Shop B", "competitor_price": 12.5,
+            "competitor_product_url": "https://shop-b.example/p/5",
+            "checked_at": "2026-06-02T08:00:00Z"}
+PM = ingest.COMPETITOR_PRICE_MESSAGES
+
+
+def route_price(spark, dims, rows):
+    requests = spark.createDataFrame(
+        [r[:2] + ("competitor-price",) + r[3:] for r in rows], schemas.REQUESTS)
+    parsed = ingest.parse_competitor_price_requests(requests, SECRET)
+    return ingest.route_parsed_competitor_price(parsed, dims[1])
+
+
+@pytest.mark.parametrize("change, status, errors, price", [
+    ({}, "success", [], "12.50"),
+    ({"competitor_price": "19.99"}, "success", [], "19.99"),
+    ({"competitor_price": " 7 "}, "success", [], "7.00"),
+    ({"competitor_price": 0}, "success", [], "0.00"),
+    ({"competitor_price": 1.005}, "validation_error", [PM[2]], None),
+    ({"competitor_price": -1}, "validation_error", [PM[2]], None),
+    ({"competitor_price": None}, "validation_error", [PM[2]], None),
+    ({"competitor_price": "abc"}, "validation_error", [PM[2]], None),
+    ({"competitor_name": "  "}, "validation_error", [PM[1]], None),
+    ({"product_id": 0, "competitor_name": None}, "validation_error", [PM[0], PM[1]], None),
+    ({"product_id": 6}, "error", [], None),
+    ({"checked_at": "02.06.2026"}, "error", [], None),
+    ({"competitor_price": 123456789.5}, "error", [], None),
+])
+def test_competitor_price_requests(spark, dims, change, status, errors, price):
+    from decimal import Decimal
+
+    row = by_id(route_price(spark, dims, [req(1, {**PRICE_OK, **change})]))[1]
+    assert row.execution_status == status and list(row.errors) == errors
+    if price is not None:
+        assert row.competitor_price == Decimal(price)
+        assert row.competitor_name == "Shop B"
+
+
+def test_competitor_price_defaults(spark, dims):
+    body = {"product_id": 5, "competitor_name": "Shop C", "competitor_price": "3.10",
+            "competitor_product_url": ""}
+    row = by_id(route_price(spark, dims, [req(1, body)]))[1]
+    assert row.execution_status == "success"
+    assert row.competitor_product_url is None
+    assert row.checked_at == (T0 + dt.timedelta(minutes=1)).replace(tzinfo=None)
