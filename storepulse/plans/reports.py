@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import business, cards, health
+from storepulse.operators import business, cards, health, search
 from storepulse.sources.tables import ShopTables
 
 
@@ -188,3 +188,10 @@ def filter_by_source(spark: SparkSession, root: str,
 
 def latest_logs(spark: SparkSession, root: str, n: int = 10, by: str = "created_at") -> DataFrame:
     return health.latest_logs(_logs(spark, root), n, by)
+
+
+def feedback_semantic_search(spark: SparkSession, root: str,
+                             question: str = "the package arrived broken and I want a refund",
+                             k: int = 10) -> DataFrame:
+    """The ``k`` stored feedback texts closest to ``question`` (TF-IDF cosine)."""
+    return search.feedback_semantic_search(ShopTables(spark, root).customer_feedback, question, k)
