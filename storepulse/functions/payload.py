@@ -115,6 +115,9 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
         exact = (F.when(t.rlike(_NUMERIC_TYPES), s.try_cast("decimal(38,6)"))
                  .when(is_string & trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("decimal(38,6)")))
         stage.append(exact.alias(f"{n}__number"))
+        keep.append(f"{n}__provided")
+        stage.append(F.coalesce((c(f"{n}__provided") & c(f"{n}__empty"))
+                                | (is_string & (s == "")), F.lit(False)).alias(f"{n}__blank"))
     for n in texts:
         t, s, d = c(f"{n}__t"), c(f"{n}__s"), c(f"{n}__d")
         whole_text = F.when((d % 1 == 0) & (F.abs(d) < F.lit(1e21)),

@@ -319,3 +319,64 @@ def ingest_competitor_prices(requests: DataFrame, products: DataFrame,
     sinks.write_table(ingest.responses(routed, ingest.COMPETITOR_PRICE_ENDPOINT),
                       f"{out}/responses")
     return outcomes
+
+
+ORDER_RESULT_COLUMNS = ["request_id", "execution_status", "response_status_code", "order_id",
+                        "customer_id", "item_count", "total_amount"]
+
+
+def ingest_orders(requests: DataFrame, customers: DataFrame, products: DataFrame,
+                  orders: DataFrame, order_items: DataFrame, logs: DataFrame, secret: str,
+                  out: str) -> DataFrame:
+    """The order flow over a batch of captured requests.
+
+    Accepted orders get new order ids after the current maximum in arrival
+    order and are stored as ``pending`` with ``total_amount`` = the sum of
+    their line totals; their lines get new ids in (arrival, item position)
+    order.  Publishes ``shop_orders``, ``order_items``,
+    ``workflow_execution_logs`` and ``responses`` under ``out`` and returns
+    one row per request with its outcome.
+    """
+    from storepulse.operators import order_flow
+
+    parsed = sinks.materialize(
+        order_flow.parse_order_requests(
+            requests.filter(F.col("endpoint") == order_flow.ORDER_ENDPOINT), secret),
+        f"{out}/_parsed")
+    routed = sinks.materialize(order_flow.route_parsed_orders(parsed, customers, products),
+                               f"{out}/_routed")
+    lines = order_flow.order_lines(routed)
+    totals = lines.groupBy("request_id").agg(F.sum("line_total").alias("total_amount"),
+                                             F.count(F.lit(1)).alias("item_count"))
+    ok = routed.filter(F.col("execution_status") == "success").join(totals, "request_id", "left")
+    numbered = changes.assign_ids(ok, ["received_at", "request_id"],
+                                  changes.max_key(orders, "order_id"), id_column="order_id")
+    new_orders = sinks.materialize(numbered.select(
+        "request_id", "order_id", "customer_id", "received_at", "order_date", "sales_channel",
+        "shipping_country", "shipping_city",
+        F.col("total_amount").cast("decimal(12,2)").alias("total_amount"),
+        F.col("item_count").cast("bigint").alias("item_count")), f"{out}/_new_orders")
+    new_lines = changes.assign_ids(
+        lines.join(new_orders.select("request_id", "order_id"), "request_id", "inner"),
+        ["received_at", "request_id", "position"], changes.max_key(order_items, "order_item_id"),
+        id_column="order_item_id")
+    sinks.write_table(orders.unionByName(new_orders.select(
+        "order_id", "customer_id", F.coalesce("order_date", "received_at").alias("order_date"),
+        F.lit("pending").alias("order_status"), "sales_channel", "shipping_country",
+        "shipping_city", "total_amount", F.col("received_at").alias("created_at"))),
+        f"{out}/shop_orders")
+    sinks.write_table(order_items.unionByName(new_lines.select(
+        *schemas.ORDER_ITEMS.fieldNames())), f"{out}/order_items")
+    sinks.write_table(append_audit_rows(logs, order_flow.audit_rows(routed)),
+                      f"{out}/workflow_execution_logs")
+    sinks.write_table(order_flow.responses(routed), f"{out}/responses")
+    others = routed.filter(F.col("execution_status") != "success").select(
+        "request_id", "execution_status", "response_status_code",
+        F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("bigint").alias("customer_id"),
+        F.lit(None).cast("bigint").alias("item_count"),
+        F.lit(None).cast("decimal(12,2)").alias("total_amount"))
+    accepted = new_orders.select(
+        "request_id", F.lit("success").alias("execution_status"),
+        F.lit(200).alias("response_status_code"), "order_id", "customer_id", "item_count",
+        "total_amount")
+    return accepted.unionByName(others).select(*ORDER_RESULT_COLUMNS)

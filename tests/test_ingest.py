@@ -382,3 +382,50 @@ def test_competitor_price_defaults(spark, dims):
     assert row.execution_status == "success"
     assert row.competitor_product_url is None
     assert row.checked_at == (T0 + dt.timedelta(minutes=1)).replace(tzinfo=None)
+
+
+# ---- orders -------------------------------------------------------------------
+
+ORDER_OK = {"customer_id": 3, "sales_channel": "online_store", "shipping_country": "PL",
+            "items": [{"product_id": 5, "quantity": 2, "unit_price": "10.50"},
+                      {"product_id": 5, "quantity": 1, "unit_price": 4, "discount_amount": 1}]}
+
+
+def route_order(spark, dims, rows):
+    from storepulse.operators import order_flow
+
+    customers, products, _ = dims
+    requests = spark.createDataFrame(
+        [r[:2] + ("order",) + r[3:] for r in rows], schemas.REQUESTS)
+    return order_flow.route_parsed_orders(
+        order_flow.parse_order_requests(requests, SECRET), customers, products)
+
+
+@pytest.mark.parametrize("change, status, errors", [
+    ({}, "success", []),
+    ({"items": []}, "validation_error", ["items is required and must be a non-empty list"]),
+    ({"items": None, "sales_channel": "shop"}, "validation_error",
+     ["sales_channel must be one of: online_store, marketplace, manual_invoice",
+      "items is required and must be a non-empty list"]),
+    ({"items": [{"product_id": 5, "quantity": 0, "unit_price": 1},
+                {"product_id": 5, "quantity": 1, "unit_price": 1.234}]}, "validation_error",
+     ["items[1].quantity is required and must be a number greater than 0",
+      "items[2].unit_price is required and must be a number greater than or equal to 0 "
+      "with at most two decimals"]),
+    ({"items": [{"product_id": 6, "quantity": 1, "unit_price": 1}]}, "error", []),
+    ({"customer_id": 99}, "error", []),
+])
+def test_order_requests(spark, dims, change, status, errors):
+    row = by_id(route_order(spark, dims, [req(1, {**ORDER_OK, **change})]))[1]
+    assert row.execution_status == status and list(row.errors) == errors
+
+
+def test_order_lines_and_total(spark, dims):
+    from decimal import Decimal
+
+    from storepulse.operators import order_flow
+
+    routed = route_order(spark, dims, [req(1, ORDER_OK)])
+    lines = order_flow.order_lines(routed).orderBy("position").collect()
+    assert [(r.position, r.quantity, r.line_total) for r in lines] == [
+        (1, 2, Decimal("21.00")), (2, 1, Decimal("3.00"))]
