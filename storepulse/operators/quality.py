@@ -48,14 +48,46 @@ def _flagged(df: DataFrame, table: str, flags: list[tuple[str, Column]]) -> Data
             .distinct())
 
 
+def _not_null_flags() -> dict[str, list[tuple[str, Column]]]:
+    return {t: [(f"not_null:{c}", F.col(c).isNull()) for c in cols]
+            for t, cols in schemas.REQUIRED_COLUMNS.items()}
+
+
+def _domain_flags() -> dict[str, list[tuple[str, Column]]]:
+    return {t: [(f"domain:{c}", F.col(c).isNotNull() & ~F.col(c).isin(*values))
+                for c, values in domains.items()]
+            for t, domains in schemas.DOMAINS.items()}
+
+
+def _range_flags() -> dict[str, list[tuple[str, Column]]]:
+    by_table: dict[str, list[tuple[str, Column]]] = {}
+    for table, col, low, high, low_inclusive in schemas.RANGES:
+        c = F.col(col)
+        bad = (c < F.lit(low)) if low_inclusive else (c <= F.lit(low))
+        if high is not None:
+            bad = bad | (c > F.lit(high))
+        by_table.setdefault(table, []).append((f"range:{col}", bad))
+    return by_table
+
+
+def _length_flags() -> dict[str, list[tuple[str, Column]]]:
+    return {t: [(f"length:{c}", F.length(F.col(c)) > F.lit(n)) for c, n in limits.items()]
+            for t, limits in schemas.LENGTH_LIMITS.items()}
+
+
+def _row_rules(tables: dict[str, DataFrame], *families) -> DataFrame:
+    """Violations of row-level rule families, one scan per table for all of them."""
+    merged: dict[str, list[tuple[str, Column]]] = {}
+    for family in families:
+        for table, flags in family.items():
+            merged.setdefault(table, []).extend(flags)
+    frames = [_flagged(tables[t], t, flags) for t, flags in merged.items() if t in tables]
+    return _union(frames) if frames else _empty(next(iter(tables.values())).sparkSession)
+
+
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """NULLs in required columns: rule ``not_null:<column>``."""
-    frames = []
-    for table, cols in schemas.REQUIRED_COLUMNS.items():
-        if table in tables:
-            frames.append(_flagged(tables[table], table,
-                                   [(f"not_null:{c}", F.col(c).isNull()) for c in cols]))
-    return _union(frames)
+    return _row_rules(tables, _not_null_flags())
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
@@ -77,36 +109,17 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """Values outside an enumerated domain (exact match; NULL passes)."""
-    frames = []
-    for table, domains in schemas.DOMAINS.items():
-        if table in tables:
-            flags = [(f"domain:{c}", F.col(c).isNotNull() & ~F.col(c).isin(*values))
-                     for c, values in domains.items()]
-            frames.append(_flagged(tables[table], table, flags))
-    return _union(frames)
+    return _row_rules(tables, _domain_flags())
 
 
 def check_ranges(tables: dict[str, DataFrame]) -> DataFrame:
     """Numbers outside their declared bounds (NULL passes)."""
-    by_table: dict[str, list[tuple[str, Column]]] = {}
-    for table, col, low, high, low_inclusive in schemas.RANGES:
-        c = F.col(col)
-        bad = (c < F.lit(low)) if low_inclusive else (c <= F.lit(low))
-        if high is not None:
-            bad = bad | (c > F.lit(high))
-        by_table.setdefault(table, []).append((f"range:{col}", bad))
-    frames = [_flagged(tables[t], t, flags) for t, flags in by_table.items() if t in tables]
-    return _union(frames)
+    return _row_rules(tables, _range_flags())
 
 
 def check_type_limits(tables: dict[str, DataFrame]) -> DataFrame:
     """Texts longer (in characters) than their declared maximum."""
-    frames = []
-    for table, limits in schemas.LENGTH_LIMITS.items():
-        if table in tables:
-            flags = [(f"length:{c}", F.length(F.col(c)) > F.lit(n)) for c, n in limits.items()]
-            frames.append(_flagged(tables[table], table, flags))
-    return _union(frames)
+    return _row_rules(tables, _length_flags())
 
 
 def _missing_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
@@ -135,10 +148,14 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of every rule, without repeats."""
-    return _union([check_not_null(tables), check_unique(tables), check_domains(tables),
-                   check_ranges(tables), check_type_limits(tables),
-                   check_foreign_keys(tables)]).distinct()
+    """Every violation of every rule, without repeats.
+
+    All row-level rules of a table (not-null, domain, range, length) share
+    one scan of it; key rules add one aggregate per key.
+    """
+    row_level = _row_rules(tables, _not_null_flags(), _domain_flags(), _range_flags(),
+                           _length_flags())
+    return _union([row_level, check_unique(tables), check_foreign_keys(tables)]).distinct()
 
 
 # Per table, unique rules whose row_key is a column value rather than the row's key.

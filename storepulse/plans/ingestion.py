@@ -24,7 +24,20 @@ from storepulse.sources.requests import (
 )
 from storepulse.sources.tables import ShopTables, table_path
 
+# Shared secret configured for the captured requests shipped with the shop's
+# sample tables.  Jobs read the secret from the session setting
+# ``spark.storepulse.webhook.secret`` first; production runs set it (or pass
+# ``secret=``) from their secret store.
 DEFAULT_SECRET = "whk-7Qm2-local-Zt4v"
+SECRET_SETTING = "spark.storepulse.webhook.secret"
+
+
+def configured_secret(spark: SparkSession, secret: str | None = None) -> str:
+    """The explicit secret, else the session's setting, else the sample default."""
+    if secret is not None:
+        return secret
+    return spark.conf.get(SECRET_SETTING, DEFAULT_SECRET)
+
 
 FEEDBACK_RESULT_COLUMNS = ["request_id", "execution_status", "response_status_code",
                            "feedback_id", "customer_id", "product_id", "feedback_type", "rating",
@@ -54,7 +67,8 @@ def read_requests(spark: SparkSession, root: str, endpoint: str = FEEDBACK_ENDPO
     return drain_to_table(stream, sinks.new_run_dir(spark, "read_requests"))
 
 
-def authorize_requests(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def authorize_requests(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    secret = configured_secret(spark, secret)
     return (ingest.authorize_requests(_distinct(spark, root, None), secret)
             .select("request_id", "received_at", "endpoint", "auth_status", "body"))
 
@@ -85,12 +99,14 @@ def validate_inventory(spark: SparkSession, root: str) -> DataFrame:
                          F.size("errors").cast("int").alias("error_count"))
 
 
-def clean_feedback(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def clean_feedback(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    secret = configured_secret(spark, secret)
     authorized = ingest.authorize_requests(_requests(spark, root, FEEDBACK_ENDPOINT), secret)
     return ingest.clean_feedback(distinct_requests(ingest.parse_feedback(authorized)))
 
 
-def clean_inventory(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def clean_inventory(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    secret = configured_secret(spark, secret)
     authorized = ingest.authorize_requests(_requests(spark, root, INVENTORY_ENDPOINT), secret)
     return ingest.clean_inventory(distinct_requests(ingest.parse_inventory(authorized)))
 
@@ -131,8 +147,9 @@ def _written_routed_inventory(spark: SparkSession, root: str, secret: str, out:
     return sinks.materialize(ingest.route_parsed_inventory(parsed, t.inventory), f"{out}/_routed")
 
 
-def route_requests(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def route_requests(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Outcome and status code of every feedback and inventory request."""
+    secret = configured_secret(spark, secret)
     return (_routed_feedback(spark, root, secret).select(*ingest.ROUTE_COLUMNS)
             .unionByName(_routed_inventory(spark, root, secret).select(*ingest.ROUTE_COLUMNS)))
 
@@ -150,13 +167,14 @@ def append_audit_rows(logs: DataFrame, audit: DataFrame) -> DataFrame:
     return logs.unionByName(numbered.select(*schemas.WORKFLOW_LOGS.fieldNames()))
 
 
-def build_audit_log(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
+def build_audit_log(spark: SparkSession, root: str, secret: str | None = None,
                     out: str | None = None) -> DataFrame:
     """One audit row per handled request of both flows.
 
     The rows are also appended, with new log ids, to a copy of the execution
     log published at ``out`` (a fresh work folder by default).
     """
+    secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "build_audit_log")
     audit = sinks.materialize(_audit_rows(spark, root, secret), f"{out}/_audit")
     logs = ShopTables(spark, root).workflow_execution_logs
@@ -164,7 +182,8 @@ def build_audit_log(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET
     return audit.select(*ingest.AUDIT_COLUMNS)
 
 
-def build_responses(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def build_responses(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    secret = configured_secret(spark, secret)
     return (ingest.responses(_routed_feedback(spark, root, secret), FEEDBACK_ENDPOINT)
             .unionByName(ingest.responses(_routed_inventory(spark, root, secret),
                                           INVENTORY_ENDPOINT)))
@@ -200,10 +219,11 @@ def _feedback_outcomes(routed: DataFrame, existing_feedback: DataFrame) -> DataF
     return stored.unionByName(others)
 
 
-def append_feedback(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
+def append_feedback(spark: SparkSession, root: str, secret: str | None = None,
                     out: str | None = None) -> DataFrame:
     """The feedback table with accepted requests appended under new ids,
     published at ``out`` (a fresh work folder by default)."""
+    secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "append_feedback")
     t = ShopTables(spark, root)
     routed = _written_routed_feedback(spark, root, secret, out)
@@ -215,14 +235,15 @@ def append_feedback(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET
 
 
 def apply_inventory_updates(spark: SparkSession, root: str,
-                            secret: str = DEFAULT_SECRET) -> DataFrame:
+                            secret: str | None = None) -> DataFrame:
     """Inventory after applying every accepted update, the last arrival winning."""
+    secret = configured_secret(spark, secret)
     t = ShopTables(spark, root)
     updates = ingest.successful_inventory_updates(_routed_inventory(spark, root, secret))
     return changes.apply_inventory_updates(t.inventory, updates)
 
 
-def ingest_feedback_batch(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
+def ingest_feedback_batch(spark: SparkSession, root: str, secret: str | None = None,
                           out: str | None = None) -> DataFrame:
     """The whole feedback flow over the stored requests.
 
@@ -231,6 +252,7 @@ def ingest_feedback_batch(spark: SparkSession, root: str, secret: str = DEFAULT_
     request) and ``responses`` (one reply per request).  Returns one row per
     request with its outcome and, for successes, the stored values.
     """
+    secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "ingest_feedback_batch")
     t = ShopTables(spark, root)
     routed = _written_routed_feedback(spark, root, secret, out)
@@ -246,7 +268,7 @@ def ingest_feedback_batch(spark: SparkSession, root: str, secret: str = DEFAULT_
     return outcomes.select(*FEEDBACK_RESULT_COLUMNS)
 
 
-def ingest_inventory_batch(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
+def ingest_inventory_batch(spark: SparkSession, root: str, secret: str | None = None,
                            out: str | None = None) -> DataFrame:
     """The whole inventory flow over the stored requests.
 
@@ -254,6 +276,7 @@ def ingest_inventory_batch(spark: SparkSession, root: str, secret: str = DEFAULT
     ``inventory_updates`` (accepted updates with their arrival key),
     ``workflow_execution_logs`` and ``responses``.  Returns the new inventory.
     """
+    secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "ingest_inventory_batch")
     t = ShopTables(spark, root)
     routed = _written_routed_inventory(spark, root, secret, out)
@@ -267,8 +290,9 @@ def ingest_inventory_batch(spark: SparkSession, root: str, secret: str = DEFAULT
                              f"{out}/inventory")
 
 
-def stock_history_alerts(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def stock_history_alerts(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Each accepted update with the previous quantity and a fell-below flag."""
+    secret = configured_secret(spark, secret)
     from storepulse.operators.stock import stock_history
 
     t = ShopTables(spark, root)
