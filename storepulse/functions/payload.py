@@ -57,7 +57,8 @@ def parse_body(body: Column) -> Column:
 def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
                   texts: list[str], dates: list[str], received_at: str,
                   moneys: list[str] | None = None) -> DataFrame:
-    """Add the coerced columns of the named top-level body fields.
+    """Add the coerced columns of the named top-level fields of ``body`` (a JSON
+    text column, or an already parsed variant column).
 
     ``integers`` maps field name to target type (``bigint`` or ``int``).
     ``moneys`` are amounts with at most two decimal places, stored as
@@ -72,8 +73,9 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
     base = list(df.columns)
     c = F.col
 
-    # 1. parse once; read each field's JSON type and its text and numeric views
-    v = parse_body(c(body))
+    # 1. parse once (a variant column is used as it is); read each field's
+    #    JSON type and its text and numeric views
+    v = c(body) if dict(df.dtypes)[body] == "variant" else parse_body(c(body))
     df = df.select(*base, *[F.try_variant_get(v, f"$.{n}", "variant").alias(f"{n}__v")
                             for n in names])
     stage = []

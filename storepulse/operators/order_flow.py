@@ -45,14 +45,16 @@ def _item_messages(position: F.Column) -> list[F.Column]:
         "decimals when provided")]
 
 
-def parse_order_items(requests: DataFrame) -> DataFrame:
-    """One row per item of each request body, coerced, with its failures."""
+def parse_order_items(requests: DataFrame, body: str = "body") -> DataFrame:
+    """One row per item of each request body (JSON text or parsed variant),
+    coerced, with its failures."""
+    parsed = F.col(body) if dict(requests.dtypes)[body] == "variant" else payload.parse_body(
+        F.col(body))
     items = (requests.select(
         "request_id", "received_at",
-        F.posexplode(F.try_variant_get(payload.parse_body(F.col("body")), "$.items",
-                                       "array<variant>")).alias("pos", "item"))
+        F.posexplode(F.try_variant_get(parsed, "$.items", "array<variant>")).alias("pos", "item"))
         .select("request_id", "received_at", (F.col("pos") + 1).alias("position"),
-                F.to_json("item").alias("item_body")))
+                F.col("item").alias("item_body")))
     df = payload.coerce_fields(items, "item_body",
                                integers={"product_id": "bigint", "quantity": "int"},
                                texts=[], dates=[], received_at="received_at",
@@ -82,12 +84,13 @@ def parse_order_items(requests: DataFrame) -> DataFrame:
 def parse_order_requests(requests: DataFrame, secret: str | None) -> DataFrame:
     """Authorized, coerced and validated order requests, one row per request_id,
     with their items nested in position order."""
-    authorized = distinct_requests(ingest.authorize_requests(requests, secret))
+    authorized = (distinct_requests(ingest.authorize_requests(requests, secret))
+                  .withColumn("_body", payload.parse_body(F.col("body"))).drop("body"))
     head = payload.coerce_fields(
-        authorized, "body", integers={"customer_id": "bigint"},
+        authorized, "_body", integers={"customer_id": "bigint"},
         texts=["sales_channel", "shipping_country", "shipping_city"], dates=["order_date"],
         received_at="received_at")
-    items = parse_order_items(authorized)
+    items = parse_order_items(authorized, "_body")
     per_order = (items.groupBy("request_id")
                  .agg(F.array_sort(F.collect_list(F.struct(
                      "position", "product_id", "quantity", "unit_price", "discount_amount",
