@@ -63,32 +63,45 @@ def table_quality_audit(spark: SparkSession, root: str, out: str | None = None,
 def quarantine_invalid_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split each table into clean and quarantined rows and report the counts.
 
-    Writes ``violations``, ``clean/<table>``, ``quarantine/<table>`` (rows
-    with the array of rules they break) and ``report`` under ``out``.
+    Writes ``violations``, then per table one pass of its distinct rows into
+    ``rows/<table>`` partitioned by ``row_status``: ``row_status=clean`` holds
+    the clean rows and ``row_status=quarantined`` the others with the array of
+    rules they break.  The counts in ``report`` come from that written copy.
     """
     out = out or sinks.new_run_dir(spark, "quarantine_invalid_rows")
     tables = _tables(spark, root)
     violations = sinks.materialize(quality.table_quality_audit(tables), f"{out}/violations")
+    counts = []
     for table, (clean, quarantined) in quality.quarantine_split(tables, violations).items():
-        sinks.write_table(clean, f"{out}/clean/{table}")
-        sinks.write_table(quarantined, f"{out}/quarantine/{table}")
-    clean = {t: spark.read.parquet(f"{out}/clean/{t}") for t in tables}
-    quarantined = {t: spark.read.parquet(f"{out}/quarantine/{t}") for t in tables}
-    frames = [clean[t].select(F.lit(t).alias("table_name"), F.lit(0).alias("q"))
-              .unionByName(quarantined[t].select(F.lit(t).alias("table_name"),
-                                                 F.lit(1).alias("q")))
-              for t in tables]
-    report = frames[0]
-    for f in frames[1:]:
-        report = report.unionByName(f)
-    report = (report.groupBy("table_name")
-              .agg(F.count(F.lit(1)).alias("total_rows"),
-                   F.sum("q").cast("bigint").alias("quarantined_rows"))
-              .select("table_name", "total_rows", "quarantined_rows",
-                      (F.col("total_rows") - F.col("quarantined_rows")).alias("clean_rows")))
+        checked = (clean.withColumn("violated_rules", F.lit(None).cast("array<string>"))
+                   .unionByName(quarantined)
+                   .withColumn("row_status", F.when(F.col("violated_rules").isNotNull(),
+                                                    F.lit("quarantined")).otherwise(F.lit("clean"))))
+        sinks.write_table(checked, f"{out}/rows/{table}", partition_by=["row_status"])
+        written = spark.read.parquet(f"{out}/rows/{table}")
+        counts.append(written.groupBy().agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count(F.when(F.col("row_status") == "quarantined", 1)).alias("quarantined_rows"))
+            .select(F.lit(table).alias("table_name"), "total_rows", "quarantined_rows",
+                    (F.col("total_rows") - F.col("quarantined_rows")).alias("clean_rows")))
+    report = counts[0]
+    for frame in counts[1:]:
+        report = report.unionByName(frame)
     return sinks.materialize(report, f"{out}/report")
 
 
+def clean_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Clean rows of ``table`` written by ``quarantine_invalid_rows`` at ``out``."""
+    return (spark.read.parquet(f"{out}/rows/{table}").filter(F.col("row_status") == "clean")
+            .drop("row_status", "violated_rules"))
+
+
+def quarantined_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Quarantined rows of ``table`` with the rules they break."""
+    return (spark.read.parquet(f"{out}/rows/{table}")
+            .filter(F.col("row_status") == "quarantined").drop("row_status"))
+
+
 def _customer_keys(t: ShopTables, cutoff: dt.datetime) -> DataFrame:
     return t.customers.filter(F.col("created_at") < F.lit(cutoff)).select("customer_id")
 

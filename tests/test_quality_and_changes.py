@@ -80,7 +80,10 @@ def test_clean_tables_have_no_violations(spark, tmp_path):
     root = f"{data_dir()}/sf0.01"
     out = str(tmp_path / "q")
     quality.quarantine_invalid_rows(spark, root, out=out)
-    clean = {t: spark.read.parquet(f"{out}/clean/{t}") for t in ops.schemas.BUSINESS_TABLES}
+    clean = {t: quality.clean_rows(spark, out, t) for t in ops.schemas.BUSINESS_TABLES}
+    for t in ops.schemas.BUSINESS_TABLES:
+        bad = quality.quarantined_rows(spark, out, t)
+        assert bad.filter("size(violated_rules) = 0").count() == 0
     for check in (ops.check_not_null, ops.check_domains, ops.check_ranges,
                   ops.check_type_limits, ops.check_unique):
         assert check(clean).count() == 0
