@@ -163,13 +163,13 @@ VALUE_KEYED_RULES = {t: {f"unique:{c}": c for c in cols}
                      for t, cols in schemas.UNIQUE_COLUMNS.items()}
 
 
-def quarantine_split(tables: dict[str, DataFrame], violations: DataFrame
-                     ) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table: (clean rows, quarantined rows with an array of their rules).
+def flag_rows(tables: dict[str, DataFrame], violations: DataFrame) -> dict[str, DataFrame]:
+    """Per table, its distinct rows with ``violated_rules``: the rules each row
+    breaks, NULL for a clean row.
 
-    A row is quarantined when its key is the row_key of any violation of its
-    table, or when it holds a duplicated value of a unique column.  Identical
-    repeated rows count once.
+    A row breaks a rule when its key is the row_key of a violation of its
+    table, or when it holds a duplicated value of a unique column (so every
+    holder of a duplicated email, sku or stocked product is flagged).
     """
     out = {}
     for table in schemas.BUSINESS_TABLES:
@@ -192,14 +192,22 @@ def quarantine_split(tables: dict[str, DataFrame], violations: DataFrame
                            F.coalesce("_rules", F.array().cast("array<string>")),
                            F.array(F.col(f"_r_{col}")))))
                        .drop(f"_dup_{col}", f"_r_{col}"))
-        flagged = flagged.drop("_rk")
-        is_bad = F.coalesce(F.size("_rules") > 0, F.lit(False))
-        clean = flagged.filter(~is_bad).drop("_rules")
-        quarantined = flagged.filter(is_bad).withColumnRenamed("_rules", "violated_rules")
-        out[table] = (clean, quarantined)
+        out[table] = (flagged.drop("_rk")
+                      .withColumn("violated_rules",
+                                  F.when(F.size("_rules") > 0, F.array_sort("_rules")))
+                      .drop("_rules"))
     return out
 
 
+def quarantine_split(tables: dict[str, DataFrame], violations: DataFrame
+                     ) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Per table: (clean rows, quarantined rows with an array of their rules).
+    Identical repeated rows count once."""
+    return {t: (f.filter(F.col("violated_rules").isNull()).drop("violated_rules"),
+                f.filter(F.col("violated_rules").isNotNull()))
+            for t, f in flag_rows(tables, violations).items()}
+
+
 # ---- deletes with restrict, cascade and set-null actions ---------------------
 
 def delete_restrict(orders: DataFrame, order_items: DataFrame,

@@ -72,11 +72,10 @@ def quarantine_invalid_rows(spark: SparkSession, root: str, out: str | None = No
     tables = _tables(spark, root)
     violations = sinks.materialize(quality.table_quality_audit(tables), f"{out}/violations")
     counts = []
-    for table, (clean, quarantined) in quality.quarantine_split(tables, violations).items():
-        checked = (clean.withColumn("violated_rules", F.lit(None).cast("array<string>"))
-                   .unionByName(quarantined)
-                   .withColumn("row_status", F.when(F.col("violated_rules").isNotNull(),
-                                                    F.lit("quarantined")).otherwise(F.lit("clean"))))
+    for table, flagged in quality.flag_rows(tables, violations).items():
+        checked = flagged.withColumn(
+            "row_status", F.when(F.col("violated_rules").isNotNull(), F.lit("quarantined"))
+            .otherwise(F.lit("clean")))
         sinks.write_table(checked, f"{out}/rows/{table}", partition_by=["row_status"])
         written = spark.read.parquet(f"{out}/rows/{table}")
         counts.append(written.groupBy().agg(
