@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.decimals import money, r2
+from storepulse.functions.joins import join_checked
 from storepulse.functions.orders import (
     counted_orders,
     line_total,
@@ -226,7 +227,10 @@ def sales_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame)
     customer data: order date, category, revenue (line total) and quantity."""
     lines = lines_of_counted_orders(order_items, orders, ["order_date"])
     cats = products.select("product_id", F.col("category").alias("product_category"))
-    return (lines.join(cats, "product_id", "inner")
+    # Lines are not aggregated here, so a product on a large share of lines
+    # would skew a shuffle join; the product side is broadcast when its
+    # counted size allows.
+    return (join_checked(lines, cats, "product_id", "inner")
             .select("order_item_id", "order_date", "product_category",
                     money(line_total()).alias("revenue"), "quantity"))
 
