@@ -1,11 +1,12 @@
 """Webhook ingestion jobs over captured requests stored under ``root``.
 
 The step functions return lazy DataFrames for inspection.  The batch flows
-``ingest_feedback_batch`` and ``ingest_inventory_batch`` also publish their
-outputs (stored rows, audit log with new ids, replies) into a fresh folder
-under the work root: the routed batch is written once, and every output is a
-projection of that written copy, so each request is decided exactly once even
-if executors are lost.
+also write their outputs: the parsed and routed batch is written once into a
+fresh folder under the work root, and every output is a projection of that
+written copy, so each request is decided exactly once even if executors are
+lost.  Stored rows and audit rows are appended, never rewritten: to the live
+tables under ``target_root`` when it is given, else to folders of the run that
+hold only the added rows.
 """
 
 from __future__ import annotations
@@ -159,26 +160,34 @@ def _audit_rows(spark: SparkSession, root: str, secret: str) -> DataFrame:
             .unionByName(ingest.inventory_audit_rows(_routed_inventory(spark, root, secret))))
 
 
-def append_audit_rows(logs: DataFrame, audit: DataFrame) -> DataFrame:
-    """The log with ``audit`` appended under new ids after the current maximum,
+def numbered_audit_rows(logs: DataFrame, audit: DataFrame) -> DataFrame:
+    """``audit`` rows as log rows with new ids after the log's current maximum,
     numbered in arrival order (created_at, request_id)."""
     start = changes.max_key(logs, "log_id")
     numbered = changes.assign_ids(audit, ["created_at", "request_id"], start, id_column="log_id")
-    return logs.unionByName(numbered.select(*schemas.WORKFLOW_LOGS.fieldNames()))
+    return numbered.select(*schemas.WORKFLOW_LOGS.fieldNames())
+
+
+def _target(out: str, target_root: str | None, table: str) -> str:
+    """Where a run appends the rows it adds to ``table``: the live table under
+    ``target_root`` when given, else a folder of its own under ``out``."""
+    return table_path(target_root, table) if target_root else f"{out}/{table}"
 
 
 def build_audit_log(spark: SparkSession, root: str, secret: str | None = None,
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, target_root: str | None = None) -> DataFrame:
     """One audit row per handled request of both flows.
 
-    The rows are also appended, with new log ids, to a copy of the execution
-    log published at ``out`` (a fresh work folder by default).
+    The rows are also appended, with new log ids, to the execution log: the
+    live table under ``target_root`` when given, else ``out`` (a fresh work
+    folder by default), which then holds only the added rows.
     """
     secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "build_audit_log")
     audit = sinks.materialize(_audit_rows(spark, root, secret), f"{out}/_audit")
     logs = ShopTables(spark, root).workflow_execution_logs
-    sinks.write_table(append_audit_rows(logs, audit), f"{out}/workflow_execution_logs")
+    sinks.append_rows(numbered_audit_rows(logs, audit),
+                      _target(out, target_root, "workflow_execution_logs"))
     return audit.select(*ingest.AUDIT_COLUMNS)
 
 
@@ -221,8 +230,11 @@ def _feedback_outcomes(routed: DataFrame, existing_feedback: DataFrame) -> DataF
 
 def append_feedback(spark: SparkSession, root: str, secret: str | None = None,
                     out: str | None = None) -> DataFrame:
-    """The feedback table with accepted requests appended under new ids,
-    published at ``out`` (a fresh work folder by default)."""
+    """The feedback table with accepted requests appended under new ids.
+
+    Only the added rows are written (``out/customer_feedback_added``); the
+    result reads the stored table and those rows together.
+    """
     secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "append_feedback")
     t = ShopTables(spark, root)
@@ -230,8 +242,8 @@ def append_feedback(spark: SparkSession, root: str, secret: str | None = None,
     outcomes = _feedback_outcomes(routed, t.customer_feedback)
     new_rows = (outcomes.filter(F.col("execution_status") == "success")
                 .select(*schemas.CUSTOMER_FEEDBACK.fieldNames()))
-    table = t.customer_feedback.unionByName(new_rows)
-    return sinks.materialize(table, f"{out}/customer_feedback")
+    added = sinks.materialize(new_rows, f"{out}/customer_feedback_added")
+    return t.customer_feedback.unionByName(added)
 
 
 def apply_inventory_updates(spark: SparkSession, root: str,
@@ -244,13 +256,13 @@ def apply_inventory_updates(spark: SparkSession, root: str,
 
 
 def ingest_feedback_batch(spark: SparkSession, root: str, secret: str | None = None,
-                          out: str | None = None) -> DataFrame:
+                          out: str | None = None, target_root: str | None = None) -> DataFrame:
     """The whole feedback flow over the stored requests.
 
-    Publishes under ``out``: ``customer_feedback`` (existing rows plus the
-    accepted requests), ``workflow_execution_logs`` (one new audit row per
-    request) and ``responses`` (one reply per request).  Returns one row per
-    request with its outcome and, for successes, the stored values.
+    Appends the accepted requests to ``customer_feedback`` and one audit row
+    per request to ``workflow_execution_logs`` (see the module docstring for
+    where), and writes one reply per request to ``out/responses``.  Returns one
+    row per request with its outcome and, for successes, the stored values.
     """
     secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "ingest_feedback_batch")
@@ -260,21 +272,22 @@ def ingest_feedback_batch(spark: SparkSession, root: str, secret: str | None = N
                                  f"{out}/_outcomes")
     new_rows = (outcomes.filter(F.col("execution_status") == "success")
                 .select(*schemas.CUSTOMER_FEEDBACK.fieldNames()))
-    sinks.write_table(t.customer_feedback.unionByName(new_rows), f"{out}/customer_feedback")
-    sinks.write_table(append_audit_rows(t.workflow_execution_logs,
-                                        ingest.feedback_audit_rows(routed)),
-                      f"{out}/workflow_execution_logs")
+    sinks.append_rows(new_rows, _target(out, target_root, "customer_feedback"))
+    sinks.append_rows(numbered_audit_rows(t.workflow_execution_logs,
+                                          ingest.feedback_audit_rows(routed)),
+                      _target(out, target_root, "workflow_execution_logs"))
     sinks.write_table(ingest.responses(routed, FEEDBACK_ENDPOINT), f"{out}/responses")
     return outcomes.select(*FEEDBACK_RESULT_COLUMNS)
 
 
 def ingest_inventory_batch(spark: SparkSession, root: str, secret: str | None = None,
-                           out: str | None = None) -> DataFrame:
+                           out: str | None = None, target_root: str | None = None) -> DataFrame:
     """The whole inventory flow over the stored requests.
 
-    Publishes under ``out``: ``inventory`` (after the accepted updates),
-    ``inventory_updates`` (accepted updates with their arrival key),
-    ``workflow_execution_logs`` and ``responses``.  Returns the new inventory.
+    Writes under ``out``: ``inventory`` (the keyed stock table after the
+    accepted updates), ``inventory_updates`` (accepted updates with their
+    arrival key) and ``responses``; appends one audit row per request to
+    ``workflow_execution_logs``.  Returns the new inventory.
     """
     secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "ingest_inventory_batch")
@@ -282,9 +295,9 @@ def ingest_inventory_batch(spark: SparkSession, root: str, secret: str | None =
     routed = _written_routed_inventory(spark, root, secret, out)
     updates = sinks.materialize(ingest.successful_inventory_updates(routed),
                                 f"{out}/inventory_updates")
-    sinks.write_table(append_audit_rows(t.workflow_execution_logs,
-                                        ingest.inventory_audit_rows(routed)),
-                      f"{out}/workflow_execution_logs")
+    sinks.append_rows(numbered_audit_rows(t.workflow_execution_logs,
+                                          ingest.inventory_audit_rows(routed)),
+                      _target(out, target_root, "workflow_execution_logs"))
     sinks.write_table(ingest.responses(routed, INVENTORY_ENDPOINT), f"{out}/responses")
     return sinks.materialize(changes.apply_inventory_updates(t.inventory, updates),
                              f"{out}/inventory")
@@ -307,15 +320,15 @@ COMPETITOR_PRICE_RESULT_COLUMNS = ["request_id", "execution_status", "response_s
 
 def ingest_competitor_prices(requests: DataFrame, products: DataFrame,
                              competitor_prices: DataFrame, logs: DataFrame, secret: str,
-                             out: str) -> DataFrame:
+                             out: str, target_root: str | None = None) -> DataFrame:
     """The competitor price flow over a batch of captured requests.
 
     Authorizes, coerces and validates each distinct request, stores accepted
     observations under new ids after the current maximum (in arrival order),
-    and publishes under ``out``: ``competitor_prices`` (existing rows plus the
-    new ones), ``workflow_execution_logs`` (one audit row per request, only
-    product_id logged) and ``responses``.  Returns one row per request with
-    its outcome and, for successes, the stored values.
+    appends them to ``competitor_prices`` and one audit row per request (only
+    product_id logged) to ``workflow_execution_logs``, and writes ``responses``
+    under ``out``.  Returns one row per request with its outcome and, for
+    successes, the stored values.
     """
     parsed = sinks.materialize(
         ingest.parse_competitor_price_requests(
@@ -337,9 +350,9 @@ def ingest_competitor_prices(requests: DataFrame, products: DataFrame,
     outcomes = sinks.materialize(stored.unionByName(others), f"{out}/_outcomes")
     new_rows = (outcomes.filter(F.col("execution_status") == "success")
                 .select(*schemas.COMPETITOR_PRICES.fieldNames()))
-    sinks.write_table(competitor_prices.unionByName(new_rows), f"{out}/competitor_prices")
-    sinks.write_table(append_audit_rows(logs, ingest.inventory_audit_rows(routed)),
-                      f"{out}/workflow_execution_logs")
+    sinks.append_rows(new_rows, _target(out, target_root, "competitor_prices"))
+    sinks.append_rows(numbered_audit_rows(logs, ingest.inventory_audit_rows(routed)),
+                      _target(out, target_root, "workflow_execution_logs"))
     sinks.write_table(ingest.responses(routed, ingest.COMPETITOR_PRICE_ENDPOINT),
                       f"{out}/responses")
     return outcomes
@@ -351,15 +364,15 @@ ORDER_RESULT_COLUMNS = ["request_id", "execution_status", "response_status_code"
 
 def ingest_orders(requests: DataFrame, customers: DataFrame, products: DataFrame,
                   orders: DataFrame, order_items: DataFrame, logs: DataFrame, secret: str,
-                  out: str) -> DataFrame:
+                  out: str, target_root: str | None = None) -> DataFrame:
     """The order flow over a batch of captured requests.
 
     Accepted orders get new order ids after the current maximum in arrival
     order and are stored as ``pending`` with ``total_amount`` = the sum of
     their line totals; their lines get new ids in (arrival, item position)
-    order.  Publishes ``shop_orders``, ``order_items``,
-    ``workflow_execution_logs`` and ``responses`` under ``out`` and returns
-    one row per request with its outcome.
+    order.  Appends them to ``shop_orders`` and ``order_items``, one audit
+    row per request to ``workflow_execution_logs``, writes ``responses``
+    under ``out``, and returns one row per request with its outcome.
     """
     from storepulse.operators import order_flow
 
@@ -384,15 +397,15 @@ def ingest_orders(requests: DataFrame, customers: DataFrame, products: DataFrame
         lines.join(new_orders.select("request_id", "order_id"), "request_id", "inner"),
         ["received_at", "request_id", "position"], changes.max_key(order_items, "order_item_id"),
         id_column="order_item_id")
-    sinks.write_table(orders.unionByName(new_orders.select(
+    sinks.append_rows(new_orders.select(
         "order_id", "customer_id", F.coalesce("order_date", "received_at").alias("order_date"),
         F.lit("pending").alias("order_status"), "sales_channel", "shipping_country",
-        "shipping_city", "total_amount", F.col("received_at").alias("created_at"))),
-        f"{out}/shop_orders")
-    sinks.write_table(order_items.unionByName(new_lines.select(
-        *schemas.ORDER_ITEMS.fieldNames())), f"{out}/order_items")
-    sinks.write_table(append_audit_rows(logs, order_flow.audit_rows(routed)),
-                      f"{out}/workflow_execution_logs")
+        "shipping_city", "total_amount", F.col("received_at").alias("created_at")),
+        _target(out, target_root, "shop_orders"))
+    sinks.append_rows(new_lines.select(*schemas.ORDER_ITEMS.fieldNames()),
+                      _target(out, target_root, "order_items"))
+    sinks.append_rows(numbered_audit_rows(logs, order_flow.audit_rows(routed)),
+                      _target(out, target_root, "workflow_execution_logs"))
     sinks.write_table(order_flow.responses(routed), f"{out}/responses")
     others = routed.filter(F.col("execution_status") != "success").select(
         "request_id", "execution_status", "response_status_code",

@@ -44,6 +44,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet table at ``path`` (created if missing).
+
+    Only the new rows are written; the existing files are never rewritten.
+    """
+    df.write.mode("append").parquet(path)
+
+
 def read_back(spark: SparkSession, df_schema, path: str) -> DataFrame:
     return spark.read.schema(df_schema).parquet(path)
 
