@@ -25,15 +25,21 @@ def order_value(col: Column, dtype: str) -> Column:
 def with_ordered_bucket(df: DataFrame, column: str, name: str = "_bucket",
                         buckets: int | None = None) -> DataFrame:
     """Add ``name``: the index of the quantile range of ``column`` holding the row."""
+    from pyspark.ml.feature import Bucketizer
+
     spark = df.sparkSession
     n = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200")), MAX_BUCKETS)
     dtype = dict(df.dtypes)[column]
-    keyed = df.withColumn("_ord", order_value(F.col(column), dtype))
+    # NULL keys sort first, so they take the lowest value.
+    keyed = df.withColumn("_ord", F.coalesce(order_value(F.col(column), dtype),
+                                             F.lit(float("-inf"))))
     bounds = keyed.approxQuantile("_ord", [i / n for i in range(1, n)], 0.0005) if n > 1 else []
-    bounds = sorted(set(b for b in bounds if b is not None))
-    if bounds:
-        edges = F.array(*[F.lit(float(b)) for b in bounds])
-        bucket = F.size(F.filter(edges, lambda edge: edge < F.col("_ord")))
-    else:
-        bucket = F.lit(0)
-    return keyed.withColumn(name, F.coalesce(bucket, F.lit(0)).cast("int")).drop("_ord")
+    bounds = sorted(set(b for b in bounds if b is not None and abs(b) != float("inf")))
+    if not bounds:
+        return keyed.withColumn(name, F.lit(0)).drop("_ord")
+    # Binary search over the ranges [bound_i, bound_i+1), on the JVM.
+    splitter = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_ord",
+                          outputCol="_bucket_value", handleInvalid="keep")
+    return (splitter.transform(keyed)
+            .withColumn(name, F.col("_bucket_value").cast("int"))
+            .drop("_ord", "_bucket_value"))
