@@ -146,3 +146,9 @@ def test_alerts_count_every_row(spark, root, tmp_path):
         sql_statement("auth_failure_alerts")).fetchall())
     assert got == expected
     assert all(r[3] - r[2] == dt.timedelta(minutes=15) for r in got)
+
+
+def test_reading_requests_as_a_stream_gives_the_batch_rows(spark, root):
+    batch = ingestion.read_requests(spark, root, "inventory-update")
+    streamed = ingestion.read_requests(spark, root, "inventory-update", streaming=True)
+    assert sorted(rows_of_spark(streamed)) == sorted(rows_of_spark(batch))
