@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     family = connected_components(band.join(hub, "band").where("doc_id != hub").select("doc_id", "hub"))
 
     members = family.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
-        texts, "doc_id")
+        texts.hint("merge"), "doc_id")
     members = materialize(members, f"{path}/members")
     chunks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / CHUNK_DOCS), F.ceil(F.sum(F.octet_length("text")) / CHUNK_BYTES)).alias("chunks"))
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the first document of each group of near duplicates."""
     extra = near_duplicates(docs, shingle_words, percent).where("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti")
+    return docs.join(extra.hint("merge"), "doc_id", "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
