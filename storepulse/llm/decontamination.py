@@ -170,7 +170,7 @@ def is_contaminated() -> Column:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that benchmark passages contaminate."""
     bad = benchmark_matches(docs, benchmark).where(is_contaminated()).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    return docs.join(bad.hint("merge"), "doc_id", "left_anti")
 
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:

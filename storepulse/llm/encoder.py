@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from storepulse.llm.textbytes import SpanHash, ragged
 
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 750_000
 _bytes = np.arange(256)
 SPACE = np.isin(_bytes, [9, 10, 13, 32])
 VISIBLE = (_bytes > 32) & (_bytes < 127)

@@ -137,7 +137,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects."""
     rejected = score_quality(docs, labels).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return docs.join(rejected.hint("merge"), "doc_id", "left_anti")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -208,12 +208,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = materialize(texts.mapInArrow(_cut, STRETCH).repartition("gram").mapInArrow(_settle, STRETCH), f"{path}/found")
     asked = found.where("NOT settled").groupBy("doc_id").agg(
         F.collect_list(F.struct("gram", "start", "n", "lead")).alias("parts"))
-    resolved = texts.join(asked, "doc_id").mapInArrow(
+    resolved = texts.join(asked.hint("merge"), "doc_id").mapInArrow(
         _extract, "gram long, doc_id long, start int, n int, lead int, bytes binary").repartition("gram").mapInArrow(
         _resolve, "doc_id long, start int, n int")
     repeats = found.where("settled").select("doc_id", "start", "n").unionAll(resolved).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n")).alias("repeats"))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
+    return texts.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, removed array<struct<start:long,length:long>>, kept binary")
 
 
@@ -226,7 +226,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     """
     kept = without_repeats(docs).where("size(removed) > 0").select(
         "doc_id", F.expr("replace(make_valid_utf8(CAST(kept AS STRING)), '\ufffd', '')").alias("rest"))
-    cut = docs.join(kept, "doc_id", "left").where("rest IS NULL OR rest != ''")
+    cut = docs.join(kept.hint("merge"), "doc_id", "left").where("rest IS NULL OR rest != ''")
     new = {"text": F.coalesce("rest", "text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))
