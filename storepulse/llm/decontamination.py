@@ -91,7 +91,7 @@ def find(windows: Windows, texts: pa.Array) -> tuple[np.ndarray, list, list]:
     hashes, offsets = words(texts)
     n_texts = len(texts)
     number = np.searchsorted(windows.vocabulary, hashes)
-    known = windows.vocabulary[np.minimum(number, len(windows.vocabulary) - 1)] == hashes
+    known = np.append(windows.vocabulary, np.uint64(0))[number] == hashes
     text = np.repeat(np.arange(n_texts), np.diff(offsets))
     numbers = np.zeros(len(hashes) + n_texts + 2 * WINDOW, np.int64)  # a 0 closes every text
     numbers[np.arange(len(hashes)) + text] = np.where(known, number + 1, 0)

@@ -51,7 +51,7 @@ class Encoder:
         alone = {k: np.array(self.tokenizer.encode(words[k], add_special_tokens=False).ids, np.uint32)
                  for k in odd}
         joined = self.mark.join("" if k in alone else word for k, word in enumerate(words))
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
         begins = np.append(0, ends[:-1] + 1)
         sizes = ends - begins

@@ -3,8 +3,8 @@
 Every full window of a document becomes a sequence of its own.  The remainders
 are packed in groups: Karmarkar-Karp differencing merges the two partial
 partitions with the largest imbalance, fullest windows of one against emptiest
-of the other, until one partition with near-equal windows is left.  If its
-fullest window exceeds the capacity, the group gets more windows.
+of the other, until one partition with near-equal windows is left.  The little
+that still overhangs a window is cut off and fills those with room.
 """
 
 from __future__ import annotations
@@ -55,15 +55,40 @@ def balanced_windows(sizes: list[int], n_windows: int) -> list[list[int]]:
     return heap[0][3] if heap else []
 
 
-def pack_sizes(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Items of each window, no window above ``capacity``; no item may exceed it."""
+def pack_sizes(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
+    """Lay items into windows of ``capacity``, as (item, begin, length) pieces.
+
+    What overhangs a window is cut off and fills windows with room.  There are
+    more windows whenever the items exceed the capacity of all, or would have to
+    give up more than a twentieth to cuts.
+    """
     n_windows = max(1, -(-sum(sizes) // capacity))
     while True:
-        windows = balanced_windows(sizes, n_windows)
-        excess = max((sum(sizes[k] for k in window) for window in windows), default=0) - capacity
-        if excess <= 0:
-            return windows
-        n_windows += 1 + excess * n_windows // (4 * capacity)
+        windows, cut = [], []
+        for items in balanced_windows(sizes, n_windows):
+            room, pieces = capacity, []
+            for k in items:
+                fits = min(sizes[k], room)
+                if fits:
+                    pieces.append((k, 0, fits))
+                if fits < sizes[k]:
+                    cut.append((k, fits, sizes[k] - fits))
+                room -= fits
+            windows.append(pieces)
+        if 20 * sum(length for _, _, length in cut) <= sum(sizes):
+            break
+        n_windows += 1
+    windows += [[] for _ in range(n_windows - len(windows))]
+    for pieces in windows:
+        room = capacity - sum(length for _, _, length in pieces)
+        while room and cut:
+            k, begin, length = cut.pop()
+            fits = min(length, room)
+            pieces.append((k, begin, fits))
+            if fits < length:
+                cut.append((k, begin + fits, length - fits))
+            room -= fits
+    return [pieces for pieces in windows if pieces]
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 1024) -> DataFrame:
@@ -90,11 +115,12 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
 
         def windows(group: list[tuple]) -> Iterator[tuple]:
             nonlocal sequence
-            for window in pack_sizes([piece[2] for piece in group], capacity):
+            for window in pack_sizes([rest[2] for rest in group], capacity):
                 offset = 0
-                for k in window:
-                    yield *group[k][:4], sequence, offset, group[k][4]
-                    offset += group[k][2]
+                for k, begin, length in window:
+                    doc_id, start, _, n, ids = group[k]
+                    yield doc_id, start + begin, length, n, sequence, offset, ids[4 * begin:4 * (begin + length)]
+                    offset += length
                 sequence += 1
 
         for batch in batches:

@@ -91,7 +91,7 @@ def text_features(column: pa.Array) -> np.ndarray:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin, end in slices(batch.column(1)):
+        for begin, end in slices(batch.column(1), 1 << 20):
             features = text_features(batch.column(1).slice(begin, end - begin))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(begin, end - begin), pa.array(list(features), pa.list_(pa.float64()))],

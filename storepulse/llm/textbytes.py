@@ -26,7 +26,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges whose texts take about ``limit`` bytes; a longer text stands alone."""
     _, offsets = text_bytes(column)
     begin = 0
