@@ -18,18 +18,20 @@ COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
 
+_WIDTH = np.array([k.bit_length() for k in range(1 << 16)], np.uint8)
+
+
 def _selectors(blocks: np.ndarray) -> np.ndarray:
-    """For each position, the selector that packs the most ids from there on."""
-    rows, columns = blocks.shape
-    place = np.arange(columns, dtype=np.int16)
-    chosen = np.full(blocks.shape, 15, np.uint8)
+    """For each id of the blocks, the selector that packs the most ids from there
+    on.  The right half of ``blocks`` is empty."""
+    widest = _WIDTH[np.minimum(blocks, 0xFFFF)]  # bits of the widest of the next ids
+    large = np.nonzero(blocks >> 16)
+    widest[large] = 16 + _WIDTH[blocks[large] >> 16]
+    chosen = np.full((len(blocks), BLOCK), 15, np.uint8)
     for k in range(14, -1, -1):
-        wide = np.where(blocks >> np.uint64(WIDTHS[k]) != 0, place, np.int16(columns + 240))
-        reach = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1] - place
-        fits = reach >= COUNTS[k]
-        if not fits.any():
-            break
-        chosen[fits] = k
+        more = COUNTS[k] - COUNTS[k + 1]
+        widest = np.maximum(widest[:, :-more], widest[:, more:])
+        chosen[widest[:, :BLOCK] <= WIDTHS[k]] = k
     return chosen
 
 
@@ -42,11 +44,11 @@ def encode(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     sizes = np.diff(offsets)
     first = np.append(0, np.cumsum(-(-sizes // BLOCK)))
     n = int(first[-1])
-    blocks = np.zeros((n, 2 * BLOCK), np.uint64)  # packing may read past a block's end
+    blocks = np.zeros((n, 2 * BLOCK), np.uint32)  # packing may read past a block's end
     place = ragged(first[:-1] * BLOCK, sizes)
     blocks[place // BLOCK, place % BLOCK] = ids
     filled = block_sizes(sizes)
-    chosen = _selectors(blocks[:, :BLOCK])
+    chosen = _selectors(blocks)
     at, active, steps = np.zeros(n, np.int64), np.arange(n), [(np.zeros(0, np.int64),) * 3]
     while len(active):
         selector = chosen[active, at[active]].astype(np.int64)
@@ -61,7 +63,7 @@ def encode(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         if WIDTHS[k]:
             of = np.flatnonzero(selector == k)
             for j in range(COUNTS[k]):
-                words[of] |= blocks[block[of], start[of] + j] << np.uint64(j * WIDTHS[k])
+                words[of] |= blocks[block[of], start[of] + j].astype(np.uint64) << np.uint64(j * WIDTHS[k])
     return words, np.searchsorted(block, np.arange(n + 1)), first
 
 
