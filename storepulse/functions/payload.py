@@ -39,19 +39,31 @@ from storepulse.functions.text import trim_unicode
 # A decimal number as accepted in numeric strings: sign, digits, fraction, exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # An optional minus and digits: raw integers kept in validation-error audit rows.
-RAW_INTEGER_PATTERN = r"^-?\d+$"
+RAW_INTEGER_PATTERN = r"^-?\d+\z"
 # ISO-8601 date, optionally with time, fraction and offset.
 ISO_PATTERN = (r"^\d{4}-\d{2}-\d{2}"
                r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?)?$")
 _OFFSET_PATTERN = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
-LIMITS = {"bigint": 9.223372036854775807e18, "int": 2147483647.0}
+LIMITS = {"bigint": 2 ** 63, "int": 2 ** 31}
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a variant; NULL for null, empty, malformed or duplicate-key JSON."""
-    return F.try_parse_json(body)
+    """The body as a variant; NULL for null, empty, malformed or duplicate-key JSON.
+
+    The parser ignores what follows the first value.  A body is therefore read
+    inside an object, and only if it also stands alone inside a list.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+    return F.when(alone, F.try_variant_get(inside, "$.body", "variant"))
+
+
+def _shortest(number: Column) -> Column:
+    """Scientific notation without a needless ``.0``, as in 1e-7 and 1e+21."""
+    text = F.regexp_replace(number.cast("string"), r"\.0E", "E")
+    return F.replace(F.regexp_replace(text, r"E(\d)", "e+$1"), F.lit("E"), F.lit("e"))
 
 
 def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
@@ -86,8 +98,6 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
                   (fv.isNull() | F.is_variant_null(fv)).alias(f"{n}__empty"),
                   fv.isNotNull().alias(f"{n}__provided"),
                   F.try_variant_get(fv, "$", "double").alias(f"{n}__d")]
-    for n in integers:
-        stage.append(F.try_variant_get(c(f"{n}__v"), "$", "bigint").alias(f"{n}__l"))
     df = df.select(*base, *stage)
 
     # 2. white-space trimmed texts, computed once per field
@@ -101,14 +111,12 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
     for n in integers:
         t, s, trimmed = c(f"{n}__t"), c(f"{n}__s"), c(f"{n}__trim")
         is_string = t == F.lit("STRING")
-        number = (F.when(~c(f"{n}__provided"), F.lit(None).cast("double"))
-                  .when(c(f"{n}__empty"), F.lit(0.0))
-                  .when(t == "BOOLEAN", F.when(s == "true", 1.0).otherwise(0.0))
-                  .when(t.rlike(_NUMERIC_TYPES), c(f"{n}__d"))
-                  .when(is_string & (trimmed == ""), F.lit(0.0))
-                  .when(is_string & trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double")))
-        stage.append(number.alias(f"{n}__number"))
-        keep += [f"{n}__t", f"{n}__s", f"{n}__l", f"{n}__provided"]
+        digits = (F.when(c(f"{n}__provided") & c(f"{n}__empty"), "0")
+                  .when(t == "BOOLEAN", F.when(s == "true", "1").otherwise("0"))
+                  .when(is_string & (trimmed == ""), "0")
+                  .when(is_string | t.rlike(_NUMERIC_TYPES), F.when(trimmed.rlike(NUMBER_PATTERN), trimmed)))
+        stage.append(digits.alias(f"{n}__digits"))
+        keep += [f"{n}__t", f"{n}__s", f"{n}__provided"]
         stage.append(F.coalesce((c(f"{n}__provided") & c(f"{n}__empty"))
                                 | (is_string & (s == "")), F.lit(False)).alias(f"{n}__blank"))
     for n in moneys:
@@ -125,7 +133,8 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
         whole_text = F.when((d % 1 == 0) & (F.abs(d) < F.lit(1e21)),
                             d.try_cast("decimal(38,0)").cast("string"))
         number_text = (F.when(t == "BIGINT", s)
-                       .when(t.startswith("DECIMAL"), F.coalesce(whole_text, s))
+                       .when((F.abs(d) >= 1e21) | (F.abs(d) < 1e-6) & (d != 0), _shortest(d))
+                       .when(t.startswith("DECIMAL"), F.coalesce(whole_text, F.regexp_replace(s, r"0+$", "")))
                        .otherwise(F.coalesce(whole_text, d.cast("string"))))
         text = (F.when(c(f"{n}__empty"), F.lit(""))
                 .when(t == "STRING", c(f"{n}__trim"))
@@ -134,10 +143,9 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
         stage += [text.alias(n), F.when(t == "STRING", s).alias(f"{n}__raw")]
     for n in dates:
         t, s, text = c(f"{n}__t"), c(f"{n}__s"), c(f"{n}__trim")
-        normalized = F.coalesce(
-            F.when(text.rlike(_OFFSET_PATTERN), text),
-            F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(text, F.lit("T00:00:00Z"))),
-            F.concat(text, F.lit("Z")))
+        full = F.regexp_replace(text, r"([T ]\d{2}:\d{2})(?=$|[Zz+-])", "$1:00")  # seconds may be missing
+        normalized = (F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(text, F.lit("T00:00:00Z")))
+                      .when(text.rlike(_OFFSET_PATTERN), full).otherwise(F.concat(full, F.lit("Z"))))
         parsed = F.when(text.rlike(ISO_PATTERN), normalized.try_cast("timestamp"))
         falsy = F.coalesce(
             c(f"{n}__empty")
@@ -149,15 +157,36 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
         stage += [value.alias(n), falsy.alias(f"{n}__falsy")]
     df = df.select(*base, *keep, *stage)
 
-    # 4. integer validity and range; date storability
-    done = [col for col in df.columns if col not in base]
+    # 4. integers as digits and a decimal shift, so that no digit is rounded
+    done = [col for col in df.columns if col not in base and not col.endswith("__digits")]
+    stage = []
+    for n in integers:
+        text = c(f"{n}__digits")
+        fraction = F.regexp_extract(text, r"\.(\d*)", 1)
+        exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
+        exponent = F.when(text.rlike(r"[eE][+]?\d{9}"), 1000).when(text.rlike(r"[eE]-\d{9}"), -1000).otherwise(exponent)
+        stage += [F.concat(F.regexp_extract(text, r"^[+-]?(\d*)", 1), fraction).alias(f"{n}__all"),
+                  (exponent - F.length(fraction)).alias(f"{n}__shift"),
+                  text.startswith("-").alias(f"{n}__negative"),
+                  text.try_cast("double").alias(f"{n}__number")]
+    df = df.select(*base, *done, *stage)
+
+    # 5. integer validity and range; date storability
+    done = [col for col in df.columns if col not in base
+            and not col.endswith(("__all", "__shift", "__negative"))]
     stage = []
     for n, target in integers.items():
-        num = c(f"{n}__number")
-        finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) < F.lit(float("inf")))
-        stage += [F.coalesce(finite & (num % 1 == 0), F.lit(False)).alias(f"{n}__whole"),
-                  F.coalesce(F.abs(num) <= F.lit(LIMITS[target]), F.lit(False))
-                  .alias(f"{n}__inrange")]
+        digits, shift = c(f"{n}__all"), c(f"{n}__shift")
+        size = F.length(digits)
+        ahead = F.greatest(size + shift, F.lit(0))  # digits before the decimal point
+        whole = digits.rlike("^0*$") | (shift >= 0) | F.substring(digits, ahead + 1, size).rlike("^0*$")
+        value = F.when(digits.rlike("^0*$"), "0").when(
+            shift >= 0, F.concat(digits, F.repeat(F.lit("0"), F.least(shift, F.lit(40))))).otherwise(
+            F.concat(F.lit("0"), F.substring(digits, F.lit(1), ahead)))
+        exact = F.concat(F.when(c(f"{n}__negative"), "-").otherwise(""), value).try_cast("decimal(38,0)")
+        limit = F.lit(str(LIMITS[target])).cast("decimal(38,0)")
+        stage += [F.coalesce(whole, F.lit(False)).alias(f"{n}__whole"), exact.alias(f"{n}__exact"),
+                  F.coalesce((exact >= -limit) & (exact < limit), F.lit(False)).alias(f"{n}__inrange")]
     for n in dates:
         stage.append((c(f"{n}__falsy") | c(n).isNotNull()).alias(f"{n}__storable"))
     for n in moneys:
@@ -168,14 +197,14 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
                   F.when(valid & storable, num.cast("decimal(10,2)")).alias(n)]
     df = df.select(*base, *done, *stage)
 
-    # 5. typed values and raw audit values
+    # 6. typed values and raw audit values
     out = [col for col in df.columns if col not in base
-           and not col.endswith(("__t", "__s", "__l", "__falsy", "__inrange"))]
+           and not col.endswith(("__t", "__s", "__exact", "__falsy", "__inrange"))]
     stage = []
     for n, target in integers.items():
         t, s = c(f"{n}__t"), c(f"{n}__s")
         whole, in_range = c(f"{n}__whole"), c(f"{n}__inrange")
-        typed = F.when(t == "BIGINT", c(f"{n}__l")).otherwise(c(f"{n}__number").try_cast("bigint"))
+        typed = F.when(whole & in_range, c(f"{n}__exact")).try_cast("bigint")
         raw_number = F.when(t.rlike(_NUMERIC_TYPES) & whole & in_range, typed)
         raw_string = F.when((t == "STRING") & s.rlike(RAW_INTEGER_PATTERN), s.try_cast(target))
         stage += [

@@ -150,7 +150,7 @@ def parse_feedback(requests: DataFrame) -> DataFrame:
         (~c("rating__storable"), "rating is out of range"),
         (~c("feedback_date__storable"), "feedback_date is not a valid date"))
     return df.select(
-        *requests.columns,
+        *(name for name in requests.columns if name != "body"),  # nothing reads it from here on
         "customer_id", "product_id", "feedback_type", "rating", "feedback_text", "feedback_date",
         unstorable.isNull().alias("storable"),
         unstorable.alias("_unstorable"),
@@ -162,7 +162,10 @@ def parse_feedback(requests: DataFrame) -> DataFrame:
 
 
 def parse_inventory(requests: DataFrame) -> DataFrame:
-    """Coerced, validated inventory requests (one row per input row)."""
+    """Coerced, validated inventory requests (one row per input row).
+
+    Whole numbers beyond their column's range pass the rules and are not storable.
+    """
     df = payload.coerce_fields(
         requests, "body", integers={"product_id": "bigint", "quantity_on_hand": "int",
                                     "reorder_level": "int"},
@@ -170,10 +173,11 @@ def parse_inventory(requests: DataFrame) -> DataFrame:
     c = F.col
     level_provided = c("reorder_level__provided") & ~c("reorder_level__blank")
     errors = _errors(
-        _failed(c("product_id__whole") & (c("product_id__number") > 0), INVENTORY_MESSAGES[0]),
-        _failed(c("quantity_on_hand__provided") & c("quantity_on_hand__whole")
-                & (c("quantity_on_hand__number") >= 0), INVENTORY_MESSAGES[1]),
-        _failed(~level_provided | (c("reorder_level__whole") & (c("reorder_level__number") >= 0)),
+        _failed(~c("product_id__storable") | c("product_id__whole") & (c("product_id__number") > 0), INVENTORY_MESSAGES[0]),
+        _failed(~c("quantity_on_hand__storable") | c("quantity_on_hand__provided")
+                & c("quantity_on_hand__whole") & (c("quantity_on_hand__number") >= 0), INVENTORY_MESSAGES[1]),
+        _failed(~level_provided | ~c("reorder_level__storable")
+                | (c("reorder_level__whole") & (c("reorder_level__number") >= 0)),
                 INVENTORY_MESSAGES[2]))
     unstorable = _reasons(
         (~c("product_id__storable"), "product_id is out of range"),
@@ -181,7 +185,7 @@ def parse_inventory(requests: DataFrame) -> DataFrame:
         (level_provided & ~c("reorder_level__storable"), "reorder_level is out of range"),
         (~c("updated_at__storable"), "updated_at is not a valid date"))
     return df.select(
-        *requests.columns,
+        *(name for name in requests.columns if name != "body"),  # nothing reads it from here on
         "product_id", "quantity_on_hand",
         c("quantity_on_hand__provided").alias("quantity_provided"),
         F.when(level_provided, c("reorder_level")).alias("reorder_level"),
@@ -218,7 +222,7 @@ def parse_competitor_price(requests: DataFrame) -> DataFrame:
         (F.length("competitor_name") > 255, "competitor_name is longer than 255 characters"),
         (~c("checked_at__storable"), "checked_at is not a valid date"))
     return df.select(
-        *requests.columns,
+        *(name for name in requests.columns if name != "body"),  # nothing reads it from here on
         "product_id", "competitor_name",
         F.nullif(c("competitor_product_url"), F.lit("")).alias("competitor_product_url"),
         "competitor_price", "checked_at",

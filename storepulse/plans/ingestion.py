@@ -25,19 +25,12 @@ from storepulse.sources.requests import (
 )
 from storepulse.sources.tables import ShopTables, table_path
 
-# Shared secret configured for the captured requests shipped with the shop's
-# sample tables.  Jobs read the secret from the session setting
-# ``spark.storepulse.webhook.secret`` first; production runs set it (or pass
-# ``secret=``) from their secret store.
-DEFAULT_SECRET = "whk-7Qm2-local-Zt4v"
 SECRET_SETTING = "spark.storepulse.webhook.secret"
 
 
-def configured_secret(spark: SparkSession, secret: str | None = None) -> str:
-    """The explicit secret, else the session's setting, else the sample default."""
-    if secret is not None:
-        return secret
-    return spark.conf.get(SECRET_SETTING, DEFAULT_SECRET)
+def configured_secret(spark: SparkSession, secret: str | None = None) -> str | None:
+    """The given secret, else the session's setting; with neither, every request is rejected."""
+    return spark.conf.get(SECRET_SETTING, None) if secret is None else secret
 
 
 FEEDBACK_RESULT_COLUMNS = ["request_id", "execution_status", "response_status_code",
@@ -118,15 +111,14 @@ def label_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return fb.select("feedback_id", "rating", ingest.label_sentiment("rating").alias("sentiment_label"))
 
 
-def _routed_feedback(spark: SparkSession, root: str, secret: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    return ingest.route_feedback(_requests(spark, root, FEEDBACK_ENDPOINT),
-                                 t.customers, t.products, secret)
+def _routed_feedback(spark: SparkSession, root: str, secret: str | None) -> DataFrame:
+    """Routed feedback requests; bodies are parsed once and the rows written."""
+    return _written_routed_feedback(spark, root, secret, sinks.new_run_dir(spark, "routed_feedback"))
 
 
-def _routed_inventory(spark: SparkSession, root: str, secret: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    return ingest.route_inventory(_requests(spark, root, INVENTORY_ENDPOINT), t.inventory, secret)
+def _routed_inventory(spark: SparkSession, root: str, secret: str | None) -> DataFrame:
+    """Routed inventory requests; bodies are parsed once and the rows written."""
+    return _written_routed_inventory(spark, root, secret, sinks.new_run_dir(spark, "routed_inventory"))
 
 
 def _written_routed_feedback(spark: SparkSession, root: str, secret: str, out: str) -> DataFrame:

@@ -21,7 +21,9 @@ def spark(tmp_path_factory):
 
     session = build_session(
         "local[8]", app_name="storepulse-tests", shuffle_partitions=8,
-        extra={"spark.driver.memory": "8g"})
+        extra={"spark.driver.memory": "8g",
+               # test value that the sample requests carry
+               "spark.storepulse.webhook.secret": "whk-7Qm2-local-Zt4v"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
