@@ -77,7 +77,7 @@ def quarantine_invalid_rows(spark: SparkSession, root: str, out: str | None = No
             "row_status", F.when(F.col("violated_rules").isNotNull(), F.lit("quarantined"))
             .otherwise(F.lit("clean")))
         sinks.write_table(checked, f"{out}/rows/{table}", partition_by=["row_status"])
-        written = spark.read.parquet(f"{out}/rows/{table}")
+        written = spark.read.schema(checked.schema).parquet(f"{out}/rows/{table}")  # may hold no file
         counts.append(written.groupBy().agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.count(F.when(F.col("row_status") == "quarantined", 1)).alias("quarantined_rows"))
