@@ -1,45 +1,29 @@
 """Ordered buckets: splitting an ordered sequence into ranges of similar size.
 
-Bounds are quantiles of the sort column, computed once on the driver (a
-bounded list of ``n - 1`` numbers), so every recomputation puts a row into the
-same bucket, and bucket order agrees with row order.  Work that needs the
-order (numbering, running values) then runs per bucket in parallel and is
-stitched together through one small row per bucket.
+Work that needs the order (numbering, running values) runs per bucket in
+parallel and is stitched together through one small row per bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 4096
-
-
-def order_value(col: Column, dtype: str) -> Column:
-    """A double that orders like ``col`` (timestamps as epoch microseconds)."""
-    if dtype == "timestamp":
-        return F.unix_micros(col).cast("double")
-    return col.cast("double")
-
-
-def with_ordered_bucket(df: DataFrame, column: str, name: str = "_bucket",
-                        buckets: int | None = None) -> DataFrame:
-    """Add ``name``: the index of the quantile range of ``column`` holding the row."""
-    from pyspark.ml.feature import Bucketizer
-
-    spark = df.sparkSession
-    n = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200")), MAX_BUCKETS)
-    dtype = dict(df.dtypes)[column]
-    # NULL keys sort first, so they take the lowest value.
-    keyed = df.withColumn("_ord", F.coalesce(order_value(F.col(column), dtype),
-                                             F.lit(float("-inf"))))
-    bounds = keyed.approxQuantile("_ord", [i / n for i in range(1, n)], 0.0005) if n > 1 else []
-    bounds = sorted(set(b for b in bounds if b is not None and abs(b) != float("inf")))
-    if not bounds:
-        return keyed.withColumn(name, F.lit(0)).drop("_ord")
-    # Binary search over the ranges [bound_i, bound_i+1), on the JVM.
-    splitter = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_ord",
-                          outputCol="_bucket_value", handleInvalid="keep")
-    return (splitter.transform(keyed)
-            .withColumn(name, F.col("_bucket_value").cast("int"))
-            .drop("_ord", "_bucket_value"))
+from storepulse.sources.sinks import materialize, new_run_dir
+
+PLACE_BITS = 33  # Spark's row ids hold the partition above these bits, the place in it below
+
+
+def in_ordered_buckets(df: DataFrame, order_by: list[str], buckets: int | None = None) -> DataFrame:
+    """``df`` with ``_bucket`` and ``_place``, the row's place in its bucket (from 0).
+
+    Bucket order and place agree with ``order_by``, nulls first.  Ranges follow
+    all of its columns, so rows that share the first value still spread.  The
+    rows are written once, so that every reader sees the same buckets.
+    """
+    ranged = df.repartitionByRange(*([buckets] if buckets else []), *order_by)
+    rows = ranged.sortWithinPartitions(*order_by).withColumn("_row", F.monotonically_increasing_id())
+    written = materialize(rows, new_run_dir(df.sparkSession, "ordered_buckets"))
+    return written.withColumns({
+        "_bucket": F.shiftright("_row", PLACE_BITS),
+        "_place": F.col("_row").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))}).drop("_row")

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from storepulse import schemas
 from storepulse.functions.decimals import money
 from storepulse.functions.orders import distinct_lines, line_total
-from storepulse.functions.ordering import with_ordered_bucket
+from storepulse.functions.ordering import in_ordered_buckets
 
 
 def apply_defaults(df: DataFrame, table: str, now) -> DataFrame:
@@ -55,22 +55,19 @@ def assign_ids(rows: DataFrame, order_by: list[str], start_after: int | Column,
     """Number ``rows`` 1, 2, ... in ``order_by`` order, plus ``start_after``.
 
     A global ``row_number`` would pull every row into one task.  Instead rows
-    go to ordered buckets by quantiles of the leading sort column; each bucket
-    is numbered on its own, and a running total of the bucket sizes (one row
-    per bucket) supplies its offset.
+    go to ordered buckets; each is numbered on its own, and a running total of
+    the bucket sizes (one row per bucket) supplies its offset.
     """
-    keyed = with_ordered_bucket(rows, order_by[0], "_bucket", buckets)
+    keyed = in_ordered_buckets(rows, order_by, buckets)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: the running total is a window over at most a few thousand rows.
+    # One row per bucket: the running total is a window over one row per partition.
     offsets = sizes.select(
         "_bucket",
         (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_by])
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
     return (keyed.join(F.broadcast(offsets), "_bucket", "inner")
-            .withColumn(id_column, (start + F.col("_offset")
-                                    + F.row_number().over(within)).cast("bigint"))
-            .drop("_bucket", "_offset"))
+            .withColumn(id_column, (start + F.col("_offset") + F.col("_place") + 1).cast("bigint"))
+            .drop("_bucket", "_place", "_offset"))
 
 
 def recompute_order_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import payload
-from storepulse.functions.joins import join_checked
 from storepulse.sources.requests import (
     COMPETITOR_PRICE_ENDPOINT,
     FEEDBACK_ENDPOINT,
@@ -279,7 +278,7 @@ def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str
     known = (wanted.join(parent.select(F.col(parent_column).alias("_k")).distinct(), "_k",
                          "left_semi")
              .select(F.col("_k").alias(column), F.lit(True).alias(flag)))
-    return (join_checked(df, known, column, "left")
+    return (df.join(known, column, "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 

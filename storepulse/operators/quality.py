@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.functions.joins import join_checked
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
 
@@ -140,7 +139,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         if child not in tables or parent not in tables:
             continue
         missing = _missing_keys(tables[child], fk, tables[parent], pk)
-        rows = join_checked(tables[child].withColumn("_k", F.col(fk)), missing, "_k", "left_semi")
+        rows = tables[child].withColumn("_k", F.col(fk)).join(missing, "_k", "left_semi")
         frames.append(rows.select(F.lit(child).alias("table_name"),
                                   F.lit(f"foreign_key:{fk}").alias("rule"),
                                   _row_key(child).alias("row_key")).distinct())
@@ -238,24 +237,22 @@ def delete_cascade(tables: dict[str, DataFrame], order_keys: DataFrame,
     orders_k = order_keys.select("order_id").distinct()
     products_k = product_keys.select("product_id").distinct()
     removed_rows = {
-        "shop_orders": join_checked(tables["shop_orders"], orders_k, "order_id", "left_semi"),
-        "order_items": join_checked(tables["order_items"], orders_k, "order_id", "left_semi"),
-        "products": join_checked(tables["products"], products_k, "product_id", "left_semi"),
-        "inventory": join_checked(tables["inventory"], products_k, "product_id", "left_semi"),
-        "competitor_prices": join_checked(tables["competitor_prices"], products_k,
-                                          "product_id", "left_semi"),
+        "shop_orders": tables["shop_orders"].join(orders_k, "order_id", "left_semi"),
+        "order_items": tables["order_items"].join(orders_k, "order_id", "left_semi"),
+        "products": tables["products"].join(products_k, "product_id", "left_semi"),
+        "inventory": tables["inventory"].join(products_k, "product_id", "left_semi"),
+        "competitor_prices": tables["competitor_prices"].join(products_k, "product_id", "left_semi"),
     }
     removed = _union([
         df.select(F.lit(t).alias("table_name"),
                   F.col(schemas.PRIMARY_KEYS[t]).alias("row_key")).distinct()
         for t, df in removed_rows.items()])
     remaining = {
-        "shop_orders": join_checked(tables["shop_orders"], orders_k, "order_id", "left_anti"),
-        "order_items": join_checked(tables["order_items"], orders_k, "order_id", "left_anti"),
-        "products": join_checked(tables["products"], products_k, "product_id", "left_anti"),
-        "inventory": join_checked(tables["inventory"], products_k, "product_id", "left_anti"),
-        "competitor_prices": join_checked(tables["competitor_prices"], products_k,
-                                          "product_id", "left_anti"),
+        "shop_orders": tables["shop_orders"].join(orders_k, "order_id", "left_anti"),
+        "order_items": tables["order_items"].join(orders_k, "order_id", "left_anti"),
+        "products": tables["products"].join(products_k, "product_id", "left_anti"),
+        "inventory": tables["inventory"].join(products_k, "product_id", "left_anti"),
+        "competitor_prices": tables["competitor_prices"].join(products_k, "product_id", "left_anti"),
     }
     return removed, remaining
 
@@ -268,7 +265,7 @@ def delete_set_null(feedback: DataFrame, customer_keys: DataFrame | None = None,
         if keys is None:
             continue
         hit = keys.select(F.col(col).alias("_gone")).distinct().withColumn("_hit", F.lit(True))
-        out = (join_checked(out, hit, out[col] == hit["_gone"], "left")
+        out = (out.join(hit, out[col] == hit["_gone"], "left")
                .withColumn(col, F.when(F.col("_hit"), F.lit(None).cast("bigint"))
                            .otherwise(F.col(col)))
                .drop("_gone", "_hit"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storepulse.functions.joins import join_checked
-from storepulse.functions.ordering import with_ordered_bucket
+from storepulse.functions.ordering import in_ordered_buckets
 
 
 def stock_history(inventory: DataFrame, updates: DataFrame,
@@ -30,10 +29,10 @@ def stock_history(inventory: DataFrame, updates: DataFrame,
                  .alias("_base"))
             .select("product_id", F.col("_base.quantity_on_hand").alias("_base_qty"),
                     F.col("_base.reorder_level").alias("_base_level")))
-    keyed = with_ordered_bucket(
+    keyed = in_ordered_buckets(
         updates.select("request_id", "product_id", "received_at", "quantity_on_hand",
                        "reorder_level"),
-        "received_at", "_bucket", buckets)
+        ["received_at", "request_id"], buckets)
     arrival = [F.col("received_at"), F.col("request_id")]
 
     # Last quantity and last provided level of each (product, bucket).
@@ -56,8 +55,8 @@ def stock_history(inventory: DataFrame, updates: DataFrame,
         F.lag("quantity_on_hand").over(within).alias("_prev_qty"),
         F.last("reorder_level", ignorenulls=True).over(so_far).alias("_run_level"))
 
-    hist = (join_checked(local, carried, ["product_id", "_bucket"], "left")
-            .transform(lambda df: join_checked(df, base, "product_id", "left"))
+    hist = (local.join(carried, ["product_id", "_bucket"], "left")
+            .transform(lambda df: df.join(base, "product_id", "left"))
             .select("request_id", "product_id", "received_at",
                     F.coalesce("_prev_qty", "_carry_qty", "_base_qty")
                     .cast("int").alias("previous_quantity"),

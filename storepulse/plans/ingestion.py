@@ -5,8 +5,8 @@ also write their outputs: the parsed and routed batch is written once into a
 fresh folder under the work root, and every output is a projection of that
 written copy, so each request is decided exactly once even if executors are
 lost.  Stored rows and audit rows are appended, never rewritten: to the live
-tables under ``target_root`` when it is given, else to folders of the run that
-hold only the added rows.
+tables under ``target_root`` when it is given, else to tables under ``out`` that
+hold only the added rows.  A second run into the same place adds no row.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import changes, ingest
+from storepulse.plans.appending import LiveTables
 from storepulse.sources import sinks
 from storepulse.sources.requests import (
     FEEDBACK_ENDPOINT,
@@ -152,18 +153,11 @@ def _audit_rows(spark: SparkSession, root: str, secret: str) -> DataFrame:
             .unionByName(ingest.inventory_audit_rows(_routed_inventory(spark, root, secret))))
 
 
-def numbered_audit_rows(logs: DataFrame, audit: DataFrame) -> DataFrame:
-    """``audit`` rows as log rows with new ids after the log's current maximum,
-    numbered in arrival order (created_at, request_id)."""
-    start = changes.max_key(logs, "log_id")
-    numbered = changes.assign_ids(audit, ["created_at", "request_id"], start, id_column="log_id")
-    return numbered.select(*schemas.WORKFLOW_LOGS.fieldNames())
-
-
-def _target(out: str, target_root: str | None, table: str) -> str:
-    """Where a run appends the rows it adds to ``table``: the live table under
-    ``target_root`` when given, else a folder of its own under ``out``."""
-    return table_path(target_root, table) if target_root else f"{out}/{table}"
+def _append_audit(live: LiveTables, logs: DataFrame, audit: DataFrame) -> None:
+    """Append ``audit`` rows to the log with new ids in arrival order."""
+    numbered = live.numbered(audit, "workflow_execution_logs", "log_id", ["request_id", "workflow_name"],
+                             ["created_at", "request_id"], logs)
+    live.append(numbered.select(*schemas.WORKFLOW_LOGS.fieldNames()), "workflow_execution_logs", "log_id")
 
 
 def build_audit_log(spark: SparkSession, root: str, secret: str | None = None,
@@ -177,9 +171,7 @@ def build_audit_log(spark: SparkSession, root: str, secret: str | None = None,
     secret = configured_secret(spark, secret)
     out = out or sinks.new_run_dir(spark, "build_audit_log")
     audit = sinks.materialize(_audit_rows(spark, root, secret), f"{out}/_audit")
-    logs = ShopTables(spark, root).workflow_execution_logs
-    sinks.append_rows(numbered_audit_rows(logs, audit),
-                      _target(out, target_root, "workflow_execution_logs"))
+    _append_audit(LiveTables(target_root or out), ShopTables(spark, root).workflow_execution_logs, audit)
     return audit.select(*ingest.AUDIT_COLUMNS)
 
 
@@ -199,12 +191,11 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "new_id")
 
 
-def _feedback_outcomes(routed: DataFrame, existing_feedback: DataFrame) -> DataFrame:
+def _feedback_outcomes(routed: DataFrame, existing_feedback: DataFrame, live: LiveTables) -> DataFrame:
     """Per request: outcome, and for successes the stored values with a new id."""
-    start = changes.max_key(existing_feedback, "feedback_id")
     ok = routed.filter(F.col("execution_status") == "success")
-    numbered = changes.assign_ids(ok, ["received_at", "request_id"], start,
-                                  id_column="feedback_id")
+    numbered = live.numbered(ok, "customer_feedback", "feedback_id", ["request_id"],
+                             ["received_at", "request_id"], existing_feedback)
     stored = numbered.select(
         "request_id", "execution_status", "response_status_code", "feedback_id", "customer_id",
         "product_id", "feedback_type", "rating", "feedback_text", "feedback_date",
@@ -231,7 +222,7 @@ def append_feedback(spark: SparkSession, root: str, secret: str | None = None,
     out = out or sinks.new_run_dir(spark, "append_feedback")
     t = ShopTables(spark, root)
     routed = _written_routed_feedback(spark, root, secret, out)
-    outcomes = _feedback_outcomes(routed, t.customer_feedback)
+    outcomes = _feedback_outcomes(routed, t.customer_feedback, LiveTables(out))
     new_rows = (outcomes.filter(F.col("execution_status") == "success")
                 .select(*schemas.CUSTOMER_FEEDBACK.fieldNames()))
     added = sinks.materialize(new_rows, f"{out}/customer_feedback_added")
@@ -260,14 +251,13 @@ def ingest_feedback_batch(spark: SparkSession, root: str, secret: str | None = N
     out = out or sinks.new_run_dir(spark, "ingest_feedback_batch")
     t = ShopTables(spark, root)
     routed = _written_routed_feedback(spark, root, secret, out)
-    outcomes = sinks.materialize(_feedback_outcomes(routed, t.customer_feedback),
+    live = LiveTables(target_root or out)
+    outcomes = sinks.materialize(_feedback_outcomes(routed, t.customer_feedback, live),
                                  f"{out}/_outcomes")
     new_rows = (outcomes.filter(F.col("execution_status") == "success")
                 .select(*schemas.CUSTOMER_FEEDBACK.fieldNames()))
-    sinks.append_rows(new_rows, _target(out, target_root, "customer_feedback"))
-    sinks.append_rows(numbered_audit_rows(t.workflow_execution_logs,
-                                          ingest.feedback_audit_rows(routed)),
-                      _target(out, target_root, "workflow_execution_logs"))
+    live.append(new_rows, "customer_feedback", "feedback_id")
+    _append_audit(live, t.workflow_execution_logs, ingest.feedback_audit_rows(routed))
     sinks.write_table(ingest.responses(routed, FEEDBACK_ENDPOINT), f"{out}/responses")
     return outcomes.select(*FEEDBACK_RESULT_COLUMNS)
 
@@ -287,9 +277,7 @@ def ingest_inventory_batch(spark: SparkSession, root: str, secret: str | None =
     routed = _written_routed_inventory(spark, root, secret, out)
     updates = sinks.materialize(ingest.successful_inventory_updates(routed),
                                 f"{out}/inventory_updates")
-    sinks.append_rows(numbered_audit_rows(t.workflow_execution_logs,
-                                          ingest.inventory_audit_rows(routed)),
-                      _target(out, target_root, "workflow_execution_logs"))
+    _append_audit(LiveTables(target_root or out), t.workflow_execution_logs, ingest.inventory_audit_rows(routed))
     sinks.write_table(ingest.responses(routed, INVENTORY_ENDPOINT), f"{out}/responses")
     return sinks.materialize(changes.apply_inventory_updates(t.inventory, updates),
                              f"{out}/inventory")
@@ -328,10 +316,10 @@ def ingest_competitor_prices(requests: DataFrame, products: DataFrame,
         f"{out}/_parsed")
     routed = sinks.materialize(ingest.route_parsed_competitor_price(parsed, products),
                                f"{out}/_routed")
-    start = changes.max_key(competitor_prices, "competitor_price_id")
+    live = LiveTables(target_root or out)
     ok = routed.filter(F.col("execution_status") == "success")
-    stored = changes.assign_ids(ok, ["received_at", "request_id"], start,
-                                id_column="competitor_price_id")
+    stored = live.numbered(ok, "competitor_prices", "competitor_price_id", ["request_id"],
+                           ["received_at", "request_id"], competitor_prices)
     stored = stored.select(*COMPETITOR_PRICE_RESULT_COLUMNS)
     others = routed.filter(F.col("execution_status") != "success").select(
         "request_id", "execution_status", "response_status_code",
@@ -342,9 +330,8 @@ def ingest_competitor_prices(requests: DataFrame, products: DataFrame,
     outcomes = sinks.materialize(stored.unionByName(others), f"{out}/_outcomes")
     new_rows = (outcomes.filter(F.col("execution_status") == "success")
                 .select(*schemas.COMPETITOR_PRICES.fieldNames()))
-    sinks.append_rows(new_rows, _target(out, target_root, "competitor_prices"))
-    sinks.append_rows(numbered_audit_rows(logs, ingest.inventory_audit_rows(routed)),
-                      _target(out, target_root, "workflow_execution_logs"))
+    live.append(new_rows, "competitor_prices", "competitor_price_id")
+    _append_audit(live, logs, ingest.inventory_audit_rows(routed))
     sinks.write_table(ingest.responses(routed, ingest.COMPETITOR_PRICE_ENDPOINT),
                       f"{out}/responses")
     return outcomes
@@ -374,30 +361,28 @@ def ingest_orders(requests: DataFrame, customers: DataFrame, products: DataFrame
         f"{out}/_parsed")
     routed = sinks.materialize(order_flow.route_parsed_orders(parsed, customers, products),
                                f"{out}/_routed")
-    lines = order_flow.order_lines(routed)
+    lines = sinks.materialize(order_flow.order_lines(routed), f"{out}/_lines")
+    live = LiveTables(target_root or out)
     totals = lines.groupBy("request_id").agg(F.sum("line_total").alias("total_amount"),
                                              F.count(F.lit(1)).alias("item_count"))
     ok = routed.filter(F.col("execution_status") == "success").join(totals, "request_id", "left")
-    numbered = changes.assign_ids(ok, ["received_at", "request_id"],
-                                  changes.max_key(orders, "order_id"), id_column="order_id")
+    numbered = live.numbered(ok, "shop_orders", "order_id", ["request_id"], ["received_at", "request_id"], orders)
     new_orders = sinks.materialize(numbered.select(
         "request_id", "order_id", "customer_id", "received_at", "order_date", "sales_channel",
         "shipping_country", "shipping_city",
         F.col("total_amount").cast("decimal(12,2)").alias("total_amount"),
         F.col("item_count").cast("bigint").alias("item_count")), f"{out}/_new_orders")
-    new_lines = changes.assign_ids(
+    new_lines = live.numbered(
         lines.join(new_orders.select("request_id", "order_id"), "request_id", "inner"),
-        ["received_at", "request_id", "position"], changes.max_key(order_items, "order_item_id"),
-        id_column="order_item_id")
-    sinks.append_rows(new_orders.select(
+        "order_items", "order_item_id", ["request_id", "position"],
+        ["received_at", "request_id", "position"], order_items)
+    live.append(new_orders.select(
         "order_id", "customer_id", F.coalesce("order_date", "received_at").alias("order_date"),
         F.lit("pending").alias("order_status"), "sales_channel", "shipping_country",
         "shipping_city", "total_amount", F.col("received_at").alias("created_at")),
-        _target(out, target_root, "shop_orders"))
-    sinks.append_rows(new_lines.select(*schemas.ORDER_ITEMS.fieldNames()),
-                      _target(out, target_root, "order_items"))
-    sinks.append_rows(numbered_audit_rows(logs, order_flow.audit_rows(routed)),
-                      _target(out, target_root, "workflow_execution_logs"))
+        "shop_orders", "order_id")
+    live.append(new_lines.select(*schemas.ORDER_ITEMS.fieldNames()), "order_items", "order_item_id")
+    _append_audit(live, logs, order_flow.audit_rows(routed))
     sinks.write_table(order_flow.responses(routed), f"{out}/responses")
     others = routed.filter(F.col("execution_status") != "success").select(
         "request_id", "execution_status", "response_status_code",

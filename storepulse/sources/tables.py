@@ -7,7 +7,9 @@ schema, so money stays an exact decimal and timestamps stay instants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from storepulse import schemas
 
@@ -21,6 +23,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def _parsed(field: StructField) -> Column:
+    """The text column ``field`` as its declared type; text that does not fit fails the job."""
+    text = F.col(f"`{field.name}`")
+    value = text.try_cast(field.dataType)
+    fits = value.isNotNull()
+    if isinstance(field.dataType, DecimalType):  # a cast alone would round
+        fits &= text.try_cast(DecimalType(38, 18)) == value
+    message = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), text)
+    return F.when(text.isNull() | fits, value).otherwise(F.raise_error(message)).alias(field.name)
+
+
 def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Bulk-load exported files of ``table`` into its declared schema.
 
@@ -28,16 +41,17 @@ def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     decimals are parsed as decimals (never through floating point) and
     timestamps with offsets become UTC instants.  Rows are returned as they
     are: copies, nulls and off-domain values are kept for the checks to judge.
+    A JSON or CSV value that is not of its column's type fails the job with the
+    value in the message, as does a row that cannot be split into columns.
     """
     schema = schemas.TABLES[table]
-    reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(path)
-    if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
-    if fmt == "csv":
-        return reader.option("header", "true").option("mode", "PERMISSIVE").csv(path)
-    raise ValueError(f"unsupported format: {fmt}")
+        return spark.read.schema(schema).parquet(path)
+    if fmt not in ("json", "csv"):
+        raise ValueError(f"unsupported format: {fmt}")
+    texts = StructType([StructField(f.name, StringType()) for f in schema])
+    reader = spark.read.schema(texts).option("mode", "FAILFAST").option("header", "true")
+    return reader.format(fmt).load(path).select(*(_parsed(f) for f in schema))
 
 
 class ShopTables:

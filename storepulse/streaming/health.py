@@ -10,7 +10,7 @@ from storepulse import schemas
 from storepulse.functions.decimals import count_if, percent
 from storepulse.sources import sinks
 from storepulse.sources.requests import stream_files
-from storepulse.streaming.ingestion import path_exists
+from storepulse.sources.sinks import path_exists
 
 
 def read_log_stream(spark: SparkSession, path: str,

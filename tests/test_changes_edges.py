@@ -3,8 +3,12 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from storepulse import schemas
+from storepulse.functions.ordering import in_ordered_buckets
 from storepulse.operators import business, changes
+from storepulse.sources.tables import load_table
 
 UTC = dt.timezone.utc
 
@@ -50,3 +54,23 @@ def test_daily_revenue_in_another_zone(spark):
               for r in business.daily_revenue(orders, "Europe/Warsaw").collect()}
     assert utc == {dt.date(2026, 5, 1): 2}
     assert warsaw == {dt.date(2026, 5, 1): 1, dt.date(2026, 5, 2): 1}
+
+
+def test_rows_of_one_time_spread_over_buckets(spark):
+    rows = spark.range(20_000).selectExpr("id AS request_id", "timestamp '2026-01-01' AS received_at")
+    sizes = [r["count"] for r in in_ordered_buckets(rows, ["received_at", "request_id"], 8).groupBy("_bucket").count().collect()]
+    assert max(sizes) < 3 * 20_000 / 8
+    ids = changes.assign_ids(rows, ["received_at", "request_id"], 5)
+    assert ids.where("new_id != request_id + 6").isEmpty() and ids.count() == 20_000
+
+
+@pytest.mark.parametrize("row", ["1,7,3,two,9.50,0", '1,7,3,2,"9,50",0', "1,7,3,2,9.505,0"])
+def test_values_of_another_type_fail_the_load(spark, tmp_path, row):
+    # corrupted on purpose: a word, a decimal comma and a third decimal place
+    header = ",".join(schemas.ORDER_ITEMS.fieldNames()[:6])
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    good.write_text(f"{header}\n1,7,3,2,9.50,\n")
+    bad.write_text(f"{header}\n{row}\n")
+    assert load_table(spark, str(good), "order_items", "csv").first().unit_price == Decimal("9.50")
+    with pytest.raises(Exception, match="is not"):
+        load_table(spark, str(bad), "order_items", "csv").collect()
