@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
@@ -21,6 +21,7 @@ from storepulse.sources.sinks import materialize, new_run_dir
 BANDS, ROWS = 32, 5  # a pair at 0.8 shares no band with a chance of 3 in a million
 PLACES = 1 << 20
 CHUNK_DOCS, CHUNK_BYTES = 128, 2 << 20  # candidates that are compared at once
+ANCHORS = 4  # documents of a large family that every chunk of it holds
 _bytes = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
 SPACE = np.isin(_bytes, [9, 10, 11, 12, 13, 32])
@@ -127,6 +128,35 @@ def _compare(size: int, percent: int):
     return compare
 
 
+def _chunks(which: Column | bool = True) -> Column:
+    """Into how many chunks the rows of a group go for which ``which`` holds."""
+    which = F.lit(which)
+    return F.greatest(F.ceil(F.count_if(which) / CHUNK_DOCS),
+                      F.ceil(F.sum(F.when(which, F.col("bytes"))) / CHUNK_BYTES))
+
+
+def _loose_and_tied(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Chunks of the families in which ``links`` leave loose documents.
+
+    The largest linked part of a family is tied, all others are loose.  Loose
+    documents take the first chunks and meet every chunk of the family; tied
+    ones meet the loose chunks alone (0 to ``last``).
+    """
+    tied = connected_components(links.join(large.select("doc_id"), "doc_id", "left_semi"))
+    parts = large.join(tied.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "family", "bytes", F.coalesce("component", "doc_id").alias("part"))
+    main = parts.groupBy("family", "part").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"))
+    parts = parts.join(main, "family").withColumn("loose", F.col("part") != F.col("main"))
+    counts = parts.groupBy("family").agg(
+        _chunks(F.col("loose")).alias("loose_chunks"), _chunks(~F.col("loose")).alias("tied_chunks"))
+    place = F.xxhash64("doc_id")
+    return parts.join(counts.where("loose_chunks > 0"), "family").select(
+        "doc_id", F.when(F.col("loose"), F.pmod(place, "loose_chunks")).otherwise(
+            F.col("loose_chunks") + F.pmod(place, "tied_chunks")).alias("chunk"),
+        (F.col("loose_chunks") - 1 + F.when(F.col("loose"), F.col("tied_chunks")).otherwise(0)).alias("last"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose shingle sets overlap by ``percent`` or more.
 
@@ -136,8 +166,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Null and blank texts are linked with nothing.
 
     Equal sets collapse to one document first.  Documents that share a band are
-    gathered into families, and every family is compared in full, two bounded
-    chunks at a time, so large groups spread over many tasks.
+    gathered into families, which are compared in bounded chunks.  Each chunk of
+    a large family also holds the same few anchors, which tie most of the family
+    together in one pass over it.  Only documents that stay loose then meet all
+    others of the family, so no link between groups is lost.
     """
     path = new_run_dir(docs.sparkSession, "near_duplicates")
     texts = docs.select("doc_id", "text")
@@ -156,17 +188,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     members = family.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
         texts.hint("merge"), "doc_id")
-    members = materialize(members, f"{path}/members")
-    chunks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / CHUNK_DOCS), F.ceil(F.sum(F.octet_length("text")) / CHUNK_BYTES)).alias("chunks"))
-    members = members.join(chunks, "family").withColumn(
-        "chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")))
-    # chunk c meets every chunk from 0 to the last; the smaller of the two comes first
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).select(
+    members = materialize(members.withColumn("bytes", F.octet_length("text")), f"{path}/members")
+    chunked = members.join(members.groupBy("family").agg(_chunks().alias("chunks")), "family")
+    large = chunked.where("chunks > 1").select("doc_id", "family", "bytes", "chunks")
+    anchors = large.groupBy("family", F.pmod(F.xxhash64("doc_id", "family"), F.lit(ANCHORS))).agg(
+        F.min("doc_id").alias("doc_id")).select("doc_id")
+    side = F.lit(0).alias("side")
+    compare = _compare(shingle_words, percent)
+    links = materialize(
+        chunked.select("family", F.pmod(F.xxhash64("doc_id"), "chunks").alias("chunk"), side, "doc_id", "text").unionAll(
+            chunked.where("chunks > 1").join(anchors, "doc_id", "left_semi").select(
+                "family", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)), side, "doc_id", "text"))
+        .groupBy("family", "chunk").applyInArrow(compare, "doc_id long, linked long"), f"{path}/links")
+
+    halves = materialize(_loose_and_tied(large, links), f"{path}/halves")
+    # chunk c meets each of the chunks listed for it; the smaller of the two comes first
+    paired = members.select("doc_id", "family", "text").join(halves, "doc_id").withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), "last"))).select(
         "family", F.least("chunk", "other").alias("a"), F.greatest("chunk", "other").alias("b"),
         (F.col("chunk") > F.col("other")).cast("int").alias("side"), "doc_id", "text")
-    links = paired.groupBy("family", "a", "b").applyInArrow(
-        _compare(shingle_words, percent), "doc_id long, linked long")
+    links = links.unionAll(paired.groupBy("family", "a", "b").applyInArrow(compare, "doc_id long, linked long"))
 
     component = connected_components(links.unionAll(copies))
     return signed.select("doc_id", "n_shingles").join(

@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from storepulse.llm import components, decontamination, near_duplicates, repeated_text
 from tests.llm.rows import SCHEMA, documents
 
@@ -13,7 +15,9 @@ def test_components_of_chains_hubs_and_loops(spark):
     assert found == {k: 100 for k in range(100, 141)} | {k: 5 for k in [*range(5, 40), 41]}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("chunk", [128, 3])  # the small one cuts families into many chunks
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK_DOCS", chunk)
     rows = documents(seed=2, n=150)
     sets, parent = {}, {}
 
