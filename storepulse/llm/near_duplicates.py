@@ -20,6 +20,7 @@ from storepulse.sources.sinks import materialize, new_run_dir
 
 BANDS, ROWS = 32, 5  # a pair at 0.8 shares no band with a chance of 3 in a million
 PLACES = 1 << 20
+ROW_BITS = np.uint64(20)  # the same for every slice, so that a shingle has one hash everywhere
 CHUNK_DOCS, CHUNK_BYTES = 128, 2 << 20  # candidates that are compared at once
 ANCHORS = 4  # documents of a large family that every chunk of it holds
 _bytes = np.arange(256, dtype=np.uint8)
@@ -45,24 +46,19 @@ def shingles(column: pa.Array, size: int) -> np.ndarray:
     row = np.repeat(np.arange(len(column), dtype=np.uint64), counts)
     first = ragged(offsets[:-1], counts)
     hashes = words(first, np.minimum(first + size, offsets[1:][row.astype(np.int64)]))
-    free = np.uint64(64 - _row_bits(len(column)))
-    keys = np.sort(row << free | hashes >> (np.uint64(64) - free))
+    keys = np.sort(row << np.uint64(64) - ROW_BITS | hashes >> ROW_BITS)
     return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
 
 
-def _row_bits(n_rows: int) -> int:
-    return max(1, int(n_rows).bit_length())
-
-
-def _rows(keys: np.ndarray, n_rows: int) -> np.ndarray:
-    return (keys >> np.uint64(64 - _row_bits(n_rows))).astype(np.int64)
+def _rows(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64) - ROW_BITS).astype(np.int64)
 
 
 def signatures(keys: np.ndarray, n_rows: int) -> np.ndarray:
     """Band hashes (rows x BANDS) of the shingle sets; unused for empty sets."""
     bands = np.zeros((n_rows, BANDS), np.uint64)
-    row = _rows(keys, n_rows)
-    hashes = keys << np.uint64(_row_bits(n_rows))
+    row = _rows(keys)
+    hashes = keys << ROW_BITS
     place = (mix(hashes) >> np.uint64(44)).astype(np.int64)
     lowest = np.full((n_rows, BANDS * ROWS), PLACES, np.uint32)
     for begin in range(0, len(keys), 1 << 14):
@@ -81,11 +77,11 @@ def signatures(keys: np.ndarray, n_rows: int) -> np.ndarray:
 def _sign(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in slices(batch.column(1)):
+            for begin, end in slices(batch.column(1), rows=1 << int(ROW_BITS)):
                 n = end - begin
                 keys = shingles(batch.column(1).slice(begin, n), size)
-                counts = np.bincount(_rows(keys, n), minlength=n)
-                sums = np.append(np.uint64(0), np.cumsum(mix(keys << np.uint64(_row_bits(n)))))
+                counts = np.bincount(_rows(keys), minlength=n)
+                sums = np.append(np.uint64(0), np.cumsum(mix(keys << ROW_BITS)))
                 ends = np.cumsum(counts)
                 bands = signatures(keys, n).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -102,7 +98,7 @@ def _compare(size: int, percent: int):
         doc_id, side = group["doc_id"].to_numpy(), group["side"].to_numpy()
         n = len(doc_id)
         keys = shingles(group["text"].combine_chunks(), size)
-        row, hashes = _rows(keys, n), keys << np.uint64(_row_bits(n))
+        row, hashes = _rows(keys), keys << ROW_BITS
         sizes = np.bincount(row, minlength=n)
         order = np.argsort(hashes, kind="stable")
         row, hashes = row[order], hashes[order]

@@ -26,13 +26,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts take about ``limit`` bytes; a longer text stands alone."""
+def slices(column: pa.Array, limit: int = 2 << 20, rows: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of up to ``rows`` rows whose texts take about ``limit`` bytes; a longer text stands alone."""
     _, offsets = text_bytes(column)
     begin = 0
     while begin < len(column):
         end = int(np.searchsorted(offsets, offsets[begin] + limit, "right")) - 1
-        end = min(max(end, begin + 1), len(column))
+        end = min(max(end, begin + 1), begin + rows, len(column))
         yield begin, end
         begin = end
 

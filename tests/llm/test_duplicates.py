@@ -40,6 +40,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, chunk):
     assert len({root(k) for k in sets}) < len(sets)
 
 
+def test_near_duplicates_meet_across_partitions_of_any_size(spark):
+    words = [f"w{k * k % 977}" for k in range(300)]
+    alone = [(0, " ".join(words))]
+    many = [(k, " ".join(f"v{k}x{j}" for j in range(8))) for k in range(1, 900)]
+    many += [(900, alone[0][1]), (901, " ".join([*words[:-1], "other"]))]
+    few = [(902, alone[0][1]), (903, " ".join(["other", *words[1:]])), (904, "one more text")]
+    rows = spark.sparkContext.parallelize([alone, many, few], 3).flatMap(list)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.component_id == 0} == {0, 900, 901, 902, 903}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = documents(seed=3, n=80)
     found = {r.doc_id: r for r in repeated_text.without_repeats(spark.createDataFrame(rows[::-1], SCHEMA)).collect()}
