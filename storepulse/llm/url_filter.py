@@ -3,7 +3,7 @@
 Urls that a rule decides serve as labels.  Each host's paths form a tree whose
 variable segments become wildcards and whose alike branches are merged.  A
 template is rejected when its labelled urls are mostly blocked, after smoothing
-by the overall rate, so that a template without labels is never rejected.
+towards an even rate, so that a template without labels is never rejected.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 LEVELS = 3  # path segments that a template tells apart; deeper ones are one wildcard
 BRANCHES, SUPPORT = 20, 20  # under a parent with more branches, those with fewer urls are variable
 SIMILAR = 1.96  # standard errors within which a branch is like its parent
-STRENGTH = 10.0  # urls that the overall rate counts for in a template's rate
+PRIOR, STRENGTH = 0.5, 10.0  # rate of a template without labels, and for how many urls it counts in others
 REJECT_AT = 0.8
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
          "net/es/": "block", "net/fr/": "block"}
@@ -48,7 +48,6 @@ def template_tree(urls: DataFrame) -> DataFrame:
     tree = urls.groupBy("host", "shape").agg(
         F.count("*").alias("urls"), F.sum(labelled).alias("labelled"),
         F.sum(F.coalesce("blocked", F.lit(False)).cast("int")).alias("hits"))
-    overall = tree.agg(F.try_divide(F.sum("hits"), F.sum("labelled"))).first()[0] or 0.0
     parts = F.filter(F.split("shape", "/"), lambda s: s != "")
     tree = tree.withColumn("parts", parts).withColumn("template", F.lit(""))
     for level in range(LEVELS):
@@ -70,7 +69,7 @@ def template_tree(urls: DataFrame) -> DataFrame:
         tree = tree.join(branches, [*parent, "segment"]).withColumn("template", F.concat("template", "branch")).drop(
             "branch", "segment")
     rates = tree.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("hits").alias("bad")).select(
-        "host", "template", ((F.col("bad") + STRENGTH * overall) / (F.col("n") + STRENGTH)).alias("rate"))
+        "host", "template", ((F.col("bad") + STRENGTH * PRIOR) / (F.col("n") + STRENGTH)).alias("rate"))
     return tree.select("host", "shape", "template").join(rates, ["host", "template"])
 
 

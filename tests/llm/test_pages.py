@@ -41,6 +41,12 @@ def test_template_of_blocked_urls_is_rejected(spark):
     assert rates["/ads/item-0"] > url_filter.REJECT_AT > 0.2 > rates["/news/a"]
 
 
+def test_urls_without_labels_are_allowed_among_blocked_ones(spark):
+    urls = [(k, f"http://bad.net/es/{k}") for k in range(50)] + [(50, "http://c.org/a"), (51, None)]
+    found = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), {"net/es/": "block"})
+    assert {r.page_id for r in found.where("verdict = 'allow'").collect()} == {50, 51}
+
+
 def test_search_equals_all_products(spark):
     rows = [(k, [float((k * (j + 3)) % 17 - 8) for j in range(6)]) for k in range(300)]
     rows += [(300, None), (301, []), (302, [3.0]), (303, rows[5][1])]
