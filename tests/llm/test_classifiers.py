@@ -27,6 +27,15 @@ def test_held_out_languages_are_found(spark):
     assert {r.lang_pred for r in language_id.identify_languages(odd, None).collect()} == {"und"}
 
 
+def test_rare_languages_keep_their_counts_among_many(spark):
+    texts = {f"l{k:03}": "".join(chr(0x4E00 + 40 * k + j) for j in range(40)) for k in range(500)}
+    rows = [(lang, text) for k, (lang, text) in enumerate(texts.items()) for _ in range(4 if k < 300 else 1)]
+    models = language_id.train(spark.createDataFrame(rows, "lang string, text string"))
+    rare = [(k, texts[f"l{k:03}"]) for k in range(300, 500, 20)]
+    found = language_id.identify_languages(spark.createDataFrame(rare, "doc_id long, text string"), models).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {k: f"l{k:03}" for k, _ in rare}
+
+
 def test_held_out_quality_is_found(spark):
     random.seed(2)
     rows = [(k, invented("abcdefgh", 60) if k % 3 else invented("ab", 3) * 30 + "!!") for k in range(600)]
