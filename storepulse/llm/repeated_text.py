@@ -5,7 +5,8 @@ lowest, so equal passages have equal anchors wherever they stand.  Passages
 with one anchor form a stretch of text.  Stretches with equal bytes are settled
 by a hash.  The others of an anchor are sorted as suffixes, once to the right
 and once to the left of it: two passages are equal if they reach equally far
-to the left and fall into one group on both sides.
+to the left and fall into one group on both sides.  Where very many stretches
+share an anchor, they are first dealt by the bytes that their passages have in common.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from storepulse.sources.sinks import materialize, new_run_dir
 MATCH, GRAM = 100, 24
 LEFT = MATCH - GRAM  # how far a passage can begin before its anchor
 PLACE_BITS = 32
+CROWDED = 1000  # different stretches of one anchor above which they are dealt further
+REACH = 11  # of those, passages that begin within so many bytes stay together
 STRETCH = "gram long, content long, doc_id long, start int, n int, lead int, settled boolean"
 _names = [field.split()[0] for field in STRETCH.split(", ")]
 
@@ -103,8 +106,38 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _, which, kinds = np.unique(gram[fresh], return_inverse=True, return_counts=True)
     open_ = np.zeros(len(gram), bool)
     open_[np.flatnonzero(fresh)[kinds[which] > 1]] = True
-    table = table.set_column(6, "settled", pa.array(~open_))
-    yield from table.filter(pa.array(open_ | ~fresh)).to_batches()
+    crowded = np.zeros(len(gram), bool)
+    crowded[np.flatnonzero(fresh)[kinds[which] > CROWDED]] = True
+    table = table.set_column(6, "settled", pa.array(~open_)).set_column(
+        1, "content", pa.array(np.zeros(len(gram), np.int64)))
+    yield from table.filter(pa.array((open_ | ~fresh) & ~crowded)).to_batches()
+    yield _divide(table.filter(pa.array(crowded)))
+
+
+def _divide(table: pa.Table) -> pa.RecordBatch:
+    """Cut stretches by how far before the anchor passages begin; ``content`` numbers the parts from 1."""
+    gram, _, doc_id, start, n, lead, _ = (column.to_numpy() for column in table.columns)
+    least = lead - n + 1
+    counts = lead // REACH - least // REACH + 1
+    row = np.repeat(np.arange(len(gram)), counts)
+    part = ragged(least // REACH, counts)
+    most = np.minimum(lead[row], part * REACH + REACH - 1)
+    size = most - np.maximum(least[row], part * REACH) + 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array(gram[row]), pa.array(part + 1), pa.array(doc_id[row]),
+         pa.array((start[row] + lead[row] - most).astype(np.int32)), pa.array(size.astype(np.int32)),
+         pa.array(most.astype(np.int32)), pa.array(np.zeros(len(row), bool))], _names)
+
+
+def _dealt(text: bytes, gram: np.ndarray, part: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Keys that equal passages share: the gram, and for parts also all bytes common to their passages."""
+    cut = np.flatnonzero(part)
+    if len(cut):
+        begin = anchor[cut] - (part[cut] - 1) * REACH
+        common = SpanHash(np.frombuffer(text, np.uint8))(begin, begin + MATCH - REACH + 1)
+        gram = gram.copy()
+        gram[cut] = mix(common + part[cut].astype(np.uint64)).view(np.int64)
+    return gram
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,9 +145,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(batch.num_rows):
             text, parts = batch.column(1)[k].as_py().encode(), batch.column(2)[k].values
-            start, n = parts.field("start").to_numpy(), parts.field("n").to_numpy()
+            gram, part, start, n, lead = (parts.field(name).to_numpy() for name in ("gram", "content", "start", "n", "lead"))
             yield pa.RecordBatch.from_arrays(
-                [parts.field("gram"), pa.array([batch.column(0)[k].as_py()] * len(parts), pa.int64()),
+                [pa.array(_dealt(text, gram, part, start + lead)), pa.array([batch.column(0)[k].as_py()] * len(parts), pa.int64()),
                  parts.field("start"), parts.field("n"), parts.field("lead"),
                  pa.array([text[a:a + m + MATCH - 1] for a, m in zip(start.tolist(), n.tolist())], pa.binary())],
                 ["gram", "doc_id", "start", "n", "lead", "bytes"])
@@ -207,7 +240,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     found = materialize(texts.mapInArrow(_cut, STRETCH).repartition("gram").mapInArrow(_settle, STRETCH), f"{path}/found")
     asked = found.where("NOT settled").groupBy("doc_id").agg(
-        F.collect_list(F.struct("gram", "start", "n", "lead")).alias("parts"))
+        F.collect_list(F.struct("gram", "content", "start", "n", "lead")).alias("parts"))
     resolved = texts.join(asked.hint("merge"), "doc_id").mapInArrow(
         _extract, "gram long, doc_id long, start int, n int, lead int, bytes binary").repartition("gram").mapInArrow(
         _resolve, "doc_id long, start int, n int")

@@ -1,5 +1,8 @@
+import random
 import re
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from storepulse.llm import components, decontamination, near_duplicates, repeated_text
@@ -68,6 +71,38 @@ def test_repeated_passages_equal_brute_force(spark):
     assert removed
 
 
+def test_stretches_around_a_frequent_line_are_dealt_apart():
+    random.seed(6)
+    line = "short line 630 stands in every text"
+    texts = ["".join(random.choices("abcdefgh ", k=120)) + line + "".join(random.choices("abcdefgh ", k=120))
+             for _ in range(4000)]
+    texts += [texts[k][60:220] + str(k) for k in range(0, 4000, 100)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    asked, repeats = defaultdict(list), set()
+    for row in pa.Table.from_batches(repeated_text._settle(repeated_text._cut([batch]))).to_pylist():
+        if row["settled"]:
+            repeats |= {(row["doc_id"], row["start"] + k) for k in range(row["n"])}
+        else:
+            asked[row["doc_id"]].append(row)
+    stretches = pa.Table.from_batches(repeated_text._extract([pa.record_batch(
+        {"doc_id": list(asked), "text": [texts[k] for k in asked], "parts": list(asked.values())})]))
+    assert max(Counter(stretches["gram"].to_pylist()).values()) < 100
+    groups = defaultdict(list)
+    for row in stretches.to_pylist():
+        groups[row["gram"] % 50].append(row)
+    for rows in groups.values():
+        for row in pa.Table.from_batches(repeated_text._resolve(
+                pa.Table.from_pylist(rows, stretches.schema).to_batches())).to_pylist():
+            repeats |= {(row["doc_id"], row["start"] + k) for k in range(row["n"])}
+    seen, expected = set(), set()
+    for doc_id, text in enumerate(texts):
+        for k in range(len(text) - 99):
+            if text[k:k + 100] in seen:
+                expected.add((doc_id, k))
+            seen.add(text[k:k + 100])
+    assert repeats == expected and expected
+
+
 def test_benchmark_windows_equal_brute_force(spark):
     rows = documents(seed=4, n=80)
     items = [("long", " ".join(rows[7][1].split()[50:90])), ("short", "two words"), ("null", None), (None, "One"),
