@@ -30,8 +30,8 @@ from storepulse.llm.textbytes import SpanHash, ragged, slices, text_bytes
 from storepulse.llm.token_files import read_vocabulary
 from storepulse.sources.sinks import materialize, new_run_dir
 
-KEPT_WORDS = 400_000
-SLICE_BYTES = 8 << 20
+KEPT_WORDS, LEARNED_AT_ONCE = 200_000, 16_384
+SLICE_BYTES = 2 << 20
 SLICE_SCHEMA = ("slice long, digest array<string>, n_a array<long>, n_b array<long>, n_groups array<long>, "
                 "n_links array<long>, groups_sha256 array<string>, doc_words array<int>, word array<int>, "
                 "times array<int>, word_pairs array<int>, pair array<int>, id_a array<int>, id_b array<int>, "
@@ -62,11 +62,12 @@ class AlignedWords:
         self.a.encode_special_tokens = True  # their strings in a text are plain text
         self.b = SentencePieceProcessor(model_proto=model)
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
+        self.length_a, self.length_b = (np.array(list(map(len, own))) for own in (self.bytes_a, self.bytes_b))
         self.forget()
 
     def forget(self) -> None:
         self.slots: dict[int, int] = {}
-        self.groups: list[bytes] = []
+        self.groups: list[str] = []
         self.sizes = np.zeros((0, 5), np.int64)  # n_a, n_b, n_groups, n_links, 1 if bytes are lost
         self.first = np.zeros(1, np.int64)  # of each word's links
         self.links = np.zeros((0, 2), np.int32)
@@ -76,34 +77,35 @@ class AlignedWords:
         ids_a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         # the model puts a space before its input, so a letter goes first and its piece is left out
         ids_b = [ids[1:] for ids in self.b.encode(["a" + text for text in texts], num_threads=1)]
-        sizes, links = np.zeros((len(words), 5), np.int64), []
-        for k, (word, a, b) in enumerate(zip(words, ids_a, ids_b)):
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if b"".join(parts_a) != word or b"".join(parts_b) != word:
-                sizes[k, 4] = 1
-                self.groups.append(b"")
-                continue
-            own, i, j, before = [], 0, 0, len(links)
-            while i < len(a):
-                begin_a, begin_b = i, j
-                end_a, end_b = len(parts_a[i]), len(parts_b[j])
-                i, j = i + 1, j + 1
-                while end_a != end_b:
-                    if end_a < end_b:
-                        end_a += len(parts_a[i])
-                        i += 1
-                    else:
-                        end_b += len(parts_b[j])
-                        j += 1
-                group_a, group_b = a[begin_a:i], b[begin_b:j]
-                own.append(",".join(map(str, group_a)) + "|" + ",".join(map(str, group_b)))
-                links += [(x, y) for x in group_a for y in group_b]
-            sizes[k, :4] = len(a), len(b), len(own), len(links) - before
-            self.groups.append(";".join(own).encode())
+        sizes = np.zeros((len(words), 5), np.int64)
+        for ids, tokens in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
+            if b"".join([tokens[i] for own in ids for i in own]) != b"".join(words):
+                sizes[:, 4] |= [b"".join([tokens[i] for i in own]) != word for own, word in zip(ids, words)]
+        intact = np.flatnonzero(sizes[:, 4] == 0)
+        flat, ends = [], []
+        for side, (ids, tokens) in enumerate(((ids_a, self.length_a), (ids_b, self.length_b))):
+            sizes[intact, side] = [len(ids[k]) for k in intact]
+            flat.append(np.array([i for k in intact for i in ids[k]], np.int64))
+            ends.append(np.cumsum(tokens[flat[side]]))
+        closes = [np.isin(ends[side], ends[1 - side], assume_unique=True) for side in (0, 1)]
+        group = [np.cumsum(close) - close for close in closes]  # of each token
+        n_groups = int(closes[0].sum())
+        n_a, n_b = (np.bincount(own, minlength=n_groups) for own in group)
+        word = np.repeat(intact, sizes[intact, 0])[closes[0]]  # of each group
+        sizes[:, 2] = np.bincount(word, minlength=len(words))
+        sizes[:, 3] = np.bincount(word, n_a * n_b, len(words))
+        n_linked = n_b[group[0]]
+        links = np.stack([np.repeat(flat[0], n_linked), flat[1][ragged((np.cumsum(n_b) - n_b)[group[0]], n_linked)]], axis=1)
+
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        marks = np.concatenate([np.where(closes[0], "|", ","), np.where(closes[1], ";", ",")])[order].tolist()
+        parts = [f"{i}{mark}" for i, mark in zip(np.concatenate(flat)[order].tolist(), marks)]
+        last = np.cumsum(sizes[:, 0] + sizes[:, 1]).tolist()
+        self.groups += ["".join(parts[begin:end]) for begin, end in zip([0, *last], last)]
         self.slots.update(zip(hashes, range(len(self.sizes), len(self.sizes) + len(words))))
         self.sizes = np.concatenate([self.sizes, sizes])
         self.first = np.append(self.first, self.first[-1] + np.cumsum(sizes[:, 3]))
-        self.links = np.concatenate([self.links, np.array(links, np.int32).reshape(-1, 2)])
+        self.links = np.concatenate([self.links, links.astype(np.int32)])
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slot of each word of all texts, and each text's first word."""
@@ -114,9 +116,10 @@ class AlignedWords:
         hashes, sample, which = np.unique(SpanHash(data)(starts, ends), return_index=True, return_inverse=True)
         keys = hashes.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.slots]
-        if new:
-            raw = data.tobytes()
-            self._learn([keys[k] for k in new], [raw[starts[i]:ends[i]] for i in sample[new]])
+        raw = data.tobytes()
+        for begin in range(0, len(new), LEARNED_AT_ONCE):
+            part = new[begin:begin + LEARNED_AT_ONCE]
+            self._learn([keys[k] for k in part], [raw[starts[i]:ends[i]] for i in sample[part]])
         slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))
         return slots[which], np.searchsorted(starts, offsets)
 
@@ -144,7 +147,8 @@ def _slice(words: AlignedWords, texts: pa.Array, digests: pa.Array, copies: np.n
     slots, first = words(spaced, offsets)
     sizes = _sums(words.sizes[slots], first)
     intact = sizes[:, 4] == 0
-    digest = [hashlib.sha256(b";".join([words.groups[k] for k in slots[a:b].tolist()])).hexdigest() if whole else ""
+    digest = [hashlib.sha256("".join([words.groups[k] for k in slots[a:b].tolist()])[:-1].encode()).hexdigest()
+              if whole else ""
               for a, b, whole in zip(first, first[1:], intact)]
 
     doc = np.repeat(np.arange(len(texts)), np.diff(first))
