@@ -72,22 +72,35 @@ def assign_ids(rows: DataFrame, order_by: list[str], start_after: int | Column,
 
 def recompute_order_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Every distinct order with total_amount = sum of its line totals when it
-    has lines; orders without lines keep their stored total.
+    has lines, 0 if all of these are null; orders without lines keep their
+    stored total.
 
     Lines are aggregated per order before the join, and both sides are
     partitioned by ``order_id``, so the join adds no exchange.
     """
-    sums = (order_items.dropDuplicates(["order_id", "order_item_id"])
+    sums = (order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
             .groupBy("order_id")
             .agg(F.sum(line_total()).alias("_lines_total"), F.count(F.lit(1)).alias("_lines")))
     distinct_orders = orders.dropDuplicates(["order_id"])
     joined = distinct_orders.join(sums, "order_id", "left")
-    total = F.when(F.col("_lines") > 0, F.col("_lines_total")).otherwise(F.col("total_amount"))
+    total = F.when(F.col("_lines") > 0, F.coalesce("_lines_total", F.lit(0))).otherwise(F.col("total_amount"))
     cols = [money(total).alias("total_amount") if c == "total_amount" else F.col(c)
             for c in schemas.ORDERS.fieldNames()]
     return joined.select(*cols)
 
 
+def count_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row: how many rows ``after`` has and how many of them differ in any
+    column from the row of ``before`` with the same ``key``.  Rows of one key are
+    copies and count once; a null equals a null and 5 equals 5.00."""
+    old = before.dropDuplicates([key]).select(F.col(key).alias("_key"), F.struct(*after.columns).alias("_old"))
+    same = F.lit(True)
+    for column in after.columns:
+        same &= F.col(column).eqNullSafe(F.col(f"_old.{column}"))
+    return (after.dropDuplicates([key]).join(old, F.col(key) == F.col("_key"), "left")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(~same).alias("changed_rows")))
+
+
 def apply_inventory_updates(inventory: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply absolute stock updates by product, the last arrival winning.
 

@@ -5,6 +5,6 @@ s AS (SELECT order_id, sum(quantity * unit_price - discount_amount) AS total, co
       FROM l GROUP BY order_id)
 SELECT o.order_id, o.customer_id, o.order_date, o.order_status, o.sales_channel,
        o.shipping_country, o.shipping_city,
-       CAST(CASE WHEN s.n > 0 THEN s.total ELSE o.total_amount END AS DECIMAL(38,2)) AS total_amount,
+       CAST(CASE WHEN s.n > 0 THEN coalesce(s.total, 0) ELSE o.total_amount END AS DECIMAL(38,2)) AS total_amount,
        o.created_at
 FROM o LEFT JOIN s USING (order_id)

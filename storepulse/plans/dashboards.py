@@ -1,9 +1,8 @@
 """Dashboard refresh jobs and SQL view registration.
 
-A refresh computes every card's data, writes each card as a table in a fresh
-folder under the work root (so a refresh never overwrites what a reader is
-using; the newest folder replaces the previous one), registers the views, and
-returns the headline numbers from the written cards.
+A refresh computes every card's data, publishes the cards under fixed names (a
+database per dashboard, a table per card), so that it replaces the previous
+refresh at once, registers the views, and returns the headline numbers.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import business, cards, health
-from storepulse.sources import sinks
+from storepulse.sources.published import publish
 from storepulse.sources.tables import ShopTables
 
 BUSINESS_VIEWS = ["daily_revenue", "product_sales_summary", "customer_order_summary",
@@ -69,9 +68,8 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_dashboard_refresh(spark: SparkSession, root: str,
-                                out: str | None = None) -> DataFrame:
-    """Write the seven executive cards and return the headline numbers."""
-    out = out or sinks.new_run_dir(spark, "executive_dashboard")
+                                database: str = "executive_dashboard") -> DataFrame:
+    """Publish the seven executive cards and return the headline numbers."""
     t = ShopTables(spark, root)
     card_frames = {
         "total_revenue": cards.total_revenue(t.shop_orders),
@@ -82,8 +80,7 @@ def executive_dashboard_refresh(spark: SparkSession, root: str,
         "top_products": cards.top_products(t.products, t.order_items, t.shop_orders),
         "reorder_list": cards.reorder_list(t.inventory, t.products),
     }
-    written = {name: sinks.materialize(df, f"{out}/cards/{name}")
-               for name, df in card_frames.items()}
+    written = publish(card_frames, database)
     _publish_views(business_views(t))
     revenue = written["total_revenue"].first()[0]
     orders = written["total_orders"].first()[0]
@@ -97,10 +94,9 @@ def executive_dashboard_refresh(spark: SparkSession, root: str,
 
 def observability_dashboard_refresh(spark: SparkSession, root: str,
                                     event_source: str | None = None,
-                                    out: str | None = None) -> DataFrame:
-    """Write the seven pipeline-health cards (optionally for one event source)
+                                    database: str = "observability_dashboard") -> DataFrame:
+    """Publish the seven pipeline-health cards (optionally for one event source)
     and return the number cards."""
-    out = out or sinks.new_run_dir(spark, "observability_dashboard")
     logs = health.filter_by_source(ShopTables(spark, root).workflow_execution_logs, event_source)
     card_frames = {
         "workflow_kpis": health.workflow_kpis(logs),
@@ -111,8 +107,7 @@ def observability_dashboard_refresh(spark: SparkSession, root: str,
         "latest_errors_table": health.latest_errors_table(logs),
         "recent_activity_table": health.recent_activity_table(logs),
     }
-    written = {name: sinks.materialize(df, f"{out}/cards/{name}")
-               for name, df in card_frames.items()}
+    written = publish(card_frames, database)
     _publish_views(health_views(logs))
     return written["workflow_kpis"].select(
         "total_executions", "successful_executions", "success_rate_percent",

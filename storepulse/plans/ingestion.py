@@ -229,13 +229,16 @@ def append_feedback(spark: SparkSession, root: str, secret: str | None = None,
     return t.customer_feedback.unionByName(added)
 
 
+def accepted_inventory_updates(spark: SparkSession, root: str, secret: str) -> DataFrame:
+    """Stock updates of the captured requests that pass every check."""
+    return ingest.successful_inventory_updates(_routed_inventory(spark, root, secret))
+
+
 def apply_inventory_updates(spark: SparkSession, root: str,
                             secret: str | None = None) -> DataFrame:
     """Inventory after applying every accepted update, the last arrival winning."""
-    secret = configured_secret(spark, secret)
-    t = ShopTables(spark, root)
-    updates = ingest.successful_inventory_updates(_routed_inventory(spark, root, secret))
-    return changes.apply_inventory_updates(t.inventory, updates)
+    updates = accepted_inventory_updates(spark, root, configured_secret(spark, secret))
+    return changes.apply_inventory_updates(ShopTables(spark, root).inventory, updates)
 
 
 def ingest_feedback_batch(spark: SparkSession, root: str, secret: str | None = None,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import changes, feedback
 from storepulse.sources import sinks
+from storepulse.sources.published import publish
 from storepulse.sources.tables import ShopTables, load_table as _load_table, table_path
 
 
@@ -32,13 +33,12 @@ def line_totals(spark: SparkSession, root: str) -> DataFrame:
     return changes.line_totals(ShopTables(spark, root).order_items)
 
 
-def refresh_order_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Orders with total_amount recomputed from their lines, written to
-    ``out/shop_orders``.  Rerunning over the same inputs gives the same table."""
-    out = out or sinks.new_run_dir(spark, "refresh_order_totals")
+def refresh_order_totals(spark: SparkSession, root: str, database: str = "refreshed") -> DataFrame:
+    """Orders with total_amount recomputed from their lines, replacing
+    ``database``.shop_orders.  Rerunning over the same inputs gives the same table."""
     t = ShopTables(spark, root)
     refreshed = changes.recompute_order_totals(t.shop_orders, t.order_items)
-    return sinks.materialize(refreshed, f"{out}/shop_orders")
+    return publish({"shop_orders": refreshed}, database)["shop_orders"]
 
 
 def reload_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 from storepulse.operators import quality
 from storepulse.sources import sinks
+from storepulse.sources.published import publish
 from storepulse.sources.tables import ShopTables
 
 # Delete candidates used by the delete jobs unless others are given:
@@ -117,20 +118,21 @@ def delete_restrict(spark: SparkSession, root: str,
                                    _customer_keys(t, customer_cutoff), _inactive_products(t))
 
 
-def delete_cascade(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def delete_cascade(spark: SparkSession, root: str, database: str = "cascaded") -> DataFrame:
     """Delete refunded orders and unreferenced inactive products with their
-    dependants; the affected tables are rewritten under ``out``."""
-    out = out or sinks.new_run_dir(spark, "delete_cascade")
+    dependants.  The remaining rows replace the tables of ``database``, all at
+    once after every one is written; the removed ones are returned."""
+    path = sinks.new_run_dir(spark, "delete_cascade")
     t = ShopTables(spark, root)
     tables = _tables(spark, root, ["shop_orders", "order_items", "products", "inventory",
                                    "competitor_prices"])
-    orders = t.shop_orders.filter(F.col("order_status") == "refunded").select("order_id")
+    orders = sinks.materialize(
+        t.shop_orders.filter(F.col("order_status") == "refunded").select("order_id").distinct(), f"{path}/orders")
     used = t.order_items.select("product_id").distinct()
-    products = _inactive_products(t).join(used, "product_id", "left_anti")
+    products = sinks.materialize(_inactive_products(t).join(used, "product_id", "left_anti"), f"{path}/products")
     removed, remaining = quality.delete_cascade(tables, orders, products)
-    for table, rows in remaining.items():
-        sinks.write_table(rows, f"{out}/{table}")
-    return sinks.materialize(removed, f"{out}/removed")
+    publish(remaining, database)
+    return sinks.materialize(removed, f"{path}/removed")
 
 
 def delete_set_null(spark: SparkSession, root: str,
@@ -143,10 +145,9 @@ def delete_set_null(spark: SparkSession, root: str,
 
 
 def delete_where(spark: SparkSession, root: str, predicate: str = "log_id = 0 OR rating > 5",
-                 out: str | None = None) -> DataFrame:
-    """Execution log without the rows matching ``predicate``, written to ``out``."""
-    out = out or sinks.new_run_dir(spark, "delete_where")
+                 database: str = "pruned") -> DataFrame:
+    """Execution log without the rows matching ``predicate``, replacing
+    ``database``.workflow_execution_logs."""
     logs = ShopTables(spark, root).workflow_execution_logs
-    kept = sinks.materialize(quality.delete_where(logs, predicate),
-                             f"{out}/workflow_execution_logs")
-    return kept.select("log_id", "execution_status", "rating", "created_at")
+    kept = publish({"workflow_execution_logs": quality.delete_where(logs, predicate)}, database)
+    return kept["workflow_execution_logs"].select("log_id", "execution_status", "rating", "created_at")

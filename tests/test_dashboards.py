@@ -25,30 +25,28 @@ def test_views_equal_reports(spark, root):
                          getattr(reports, name.removeprefix("vw_"))(spark, root)), name
 
 
-def test_executive_cards_equal_reports(spark, root, tmp_path):
-    out = str(tmp_path / "exec")
-    head = dashboards.executive_dashboard_refresh(spark, root, out=out).first()
+def test_executive_cards_equal_reports(spark, root):
+    head = dashboards.executive_dashboard_refresh(spark, root).first()
     for card in ("total_revenue", "total_orders", "average_feedback_rating", "revenue_over_time",
                  "revenue_by_channel", "top_products", "reorder_list"):
-        assert same_rows(spark.read.parquet(f"{out}/cards/{card}"),
+        assert same_rows(spark.table(f"executive_dashboard.{card}"),
                          getattr(reports, card)(spark, root)), card
     assert head.total_revenue == reports.total_revenue(spark, root).first()[0]
     assert head.total_orders == reports.total_orders(spark, root).first()[0]
     assert head.reorder_alerts == reports.reorder_list(spark, root).count()
-    again = dashboards.executive_dashboard_refresh(spark, root, out=out).first()
+    again = dashboards.executive_dashboard_refresh(spark, root).first()
     assert again == head
 
 
 @pytest.mark.parametrize("source", [None, "inventory-update-webhook"])
-def test_observability_cards_equal_reports(spark, root, tmp_path, source):
+def test_observability_cards_equal_reports(spark, root, source):
     from storepulse.operators import health
     from storepulse.sources.tables import ShopTables
 
-    out = str(tmp_path / "obs")
-    kpis = dashboards.observability_dashboard_refresh(spark, root, source, out=out)
+    kpis = dashboards.observability_dashboard_refresh(spark, root, source)
     logs = health.filter_by_source(ShopTables(spark, root).workflow_execution_logs, source)
     assert same_rows(kpis, health.workflow_kpis(logs))
     for card in ("workflow_comparison_table", "success_rate_by_workflow", "daily_executions",
                  "executions_by_status", "latest_errors_table", "recent_activity_table"):
-        assert same_rows(spark.read.parquet(f"{out}/cards/{card}"),
+        assert same_rows(spark.table(f"observability_dashboard.{card}"),
                          getattr(health, card)(logs)), card
