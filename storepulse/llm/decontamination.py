@@ -137,7 +137,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     without ASCII case.  A window is 13 words of a benchmark item in a row, or
     all words of a shorter item.  ``passages`` are the runs of document words
     that windows cover (first word and length), ``items`` the ids of the items,
-    null ids left out.  Null and wordless texts match nothing.  The benchmark is
+    one for each benchmark row, null ids left out.  Null and wordless texts match nothing.  The benchmark is
     searched for in blocks of about 1 MB, each in one pass over the documents.
     """
     spark = docs.sparkSession
@@ -158,7 +158,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if len(passes) > 1:  # one row per document and block
         matches = matches.groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("passages")).alias("passages"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+            F.flatten(F.collect_list("items")).alias("items"))
     return matches.withColumn("n_hit", F.expr(COVERED))
 
 

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from storepulse.llm import language_id, quality
@@ -50,3 +52,9 @@ def test_odd_texts_and_missing_labels_are_scored(spark):
     found = quality.score_quality(spark.createDataFrame(documents(), SCHEMA), none).collect()
     assert len(found) == 60 and {r.score for r in found} == {0.5}
     assert quality.score_quality(spark.createDataFrame([], SCHEMA), none).count() == 0
+
+
+def test_only_letters_have_sequences():
+    """Emoji are no letters, also beyond the basic plane, where U+20000 is one."""
+    _, offsets = language_id.sequences(pa.array(["\U0001F600\U0001F600", "\U00020000", "12 !", "a", "\U0001F600 a", None]))
+    assert (np.diff(offsets) > 0).tolist() == [False, True, False, True, True, False]
