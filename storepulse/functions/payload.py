@@ -135,7 +135,8 @@ def coerce_fields(df: DataFrame, body: str, integers: dict[str, str],
         number_text = (F.when(t == "BIGINT", s)
                        .when((F.abs(d) >= 1e21) | (F.abs(d) < 1e-6) & (d != 0), _shortest(d))
                        .when(t.startswith("DECIMAL"), F.coalesce(whole_text, F.regexp_replace(s, r"0+$", "")))
-                       .otherwise(F.coalesce(whole_text, d.cast("string"))))
+                       .otherwise(F.coalesce(whole_text, F.regexp_replace(  # 17 digits from the sixth place on
+                           d.cast("string").try_cast("decimal(38,22)").cast("string"), r"0+$", ""))))
         text = (F.when(c(f"{n}__empty"), F.lit(""))
                 .when(t == "STRING", c(f"{n}__trim"))
                 .when(t == "BOOLEAN", s)

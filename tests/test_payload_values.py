@@ -53,7 +53,9 @@ def test_inventory_numbers_beyond_range_pass_the_rules(spark):
 
 
 def test_numbers_as_text_are_short(spark):
-    values = {"0.0000001": "1e-7", "1.50": "1.5", "2.0": "2", "1e21": "1e+21", "12": "12", "true": "true"}
+    values = {"0.0000001": "1e-7", "1.50": "1.5", "2.0": "2", "1e21": "1e+21", "12": "12", "true": "true",
+              "12345678.5e0": "12345678.5", "1.5e-5": "0.000015", "0.000015": "0.000015", "-2.50e3": "-2500",
+              "1.2345678901234567e-6": "0.0000012345678901234567", "1e-6": "0.000001"}
     found = extracted(spark, [f'{{"feedback_text": {v}}}' for v in values], ingest.extract_feedback_payload)
     assert {v: row.feedback_text for v, row in zip(values, found)} == values
 
