@@ -21,7 +21,7 @@ from storepulse.operators import ingest
 from storepulse.operators.ingest import _code, _errors, _failed, _reasons, flag_known
 from storepulse.sources.requests import distinct_requests
 
-ORDER_ENDPOINT = "order"
+ORDER_ENDPOINT = "new-order"
 WORKFLOW_NAME, EVENT_SOURCE = "order_webhook", "order-webhook"
 SUCCESS_MESSAGE = "Order stored"
 CHANNELS = schemas.DOMAINS["shop_orders"]["sales_channel"]

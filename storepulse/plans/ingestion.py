@@ -397,3 +397,23 @@ def ingest_orders(requests: DataFrame, customers: DataFrame, products: DataFrame
         F.lit(200).alias("response_status_code"), "order_id", "customer_id", "item_count",
         "total_amount")
     return accepted.unionByName(others).select(*ORDER_RESULT_COLUMNS)
+
+
+def order_ingestion(spark: SparkSession, root: str, secret: str | None = None,
+                    out: str | None = None, target_root: str | None = None) -> DataFrame:
+    """The order flow over the captured order requests under ``root``."""
+    t = ShopTables(spark, root)
+    return ingest_orders(
+        _read_requests(spark, table_path(root, "order_requests")), t.customers, t.products, t.shop_orders,
+        t.order_items, t.workflow_execution_logs, configured_secret(spark, secret),
+        out or sinks.new_run_dir(spark, "order_ingestion"), target_root)
+
+
+def competitor_price_ingestion(spark: SparkSession, root: str, secret: str | None = None,
+                               out: str | None = None, target_root: str | None = None) -> DataFrame:
+    """The competitor price flow over the captured price requests under ``root``."""
+    t = ShopTables(spark, root)
+    return ingest_competitor_prices(
+        _read_requests(spark, table_path(root, "competitor_price_requests")), t.products, t.competitor_prices,
+        t.workflow_execution_logs, configured_secret(spark, secret),
+        out or sinks.new_run_dir(spark, "competitor_price_ingestion"), target_root)

@@ -396,7 +396,7 @@ def route_order(spark, dims, rows):
 
     customers, products, _ = dims
     requests = spark.createDataFrame(
-        [r[:2] + ("order",) + r[3:] for r in rows], schemas.REQUESTS)
+        [r[:2] + ("new-order",) + r[3:] for r in rows], schemas.REQUESTS)
     return order_flow.route_parsed_orders(
         order_flow.parse_order_requests(requests, SECRET), customers, products)
 
