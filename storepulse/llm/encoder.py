@@ -8,6 +8,7 @@ before ASCII white space or plain punctuation that follows a letter.
 from __future__ import annotations
 
 import functools
+import json
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +21,7 @@ SPACE = np.isin(_bytes, [9, 10, 13, 32])
 VISIBLE = (_bytes > 32) & (_bytes < 127)
 ALPHANUMERIC = np.array([chr(b).isalnum() and b < 128 for b in _bytes])
 STOP = np.isin(_bytes, [ord(c) for c in ",.;:!?"])
+BLANK = np.where(SPACE, 32, _bytes).astype(np.uint8)
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -33,11 +35,31 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def ignores_case(vocabulary: str) -> bool:
+    """Whether the tokenizer lower-cases texts and treats all white space as one blank."""
+    steps = (json.loads(vocabulary).get("normalizer") or {}).get("normalizers", [])
+    blanks = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    return blanks in steps and {"type": "Lowercase"} in steps
+
+
+def folded(data: np.ndarray) -> np.ndarray:
+    """Texts with blanks for white space and small letters for capitals behind it.
+
+    Capitals before other than ASCII stay, since an accent may compose with them.
+    """
+    same = BLANK[data]
+    middle = data[1:-1]
+    capital = (middle >= 65) & (middle <= 90) & (same[:-2] == 32) & (data[2:] < 128)
+    same[1:-1] |= capital.astype(np.uint8) << 5
+    return same
+
+
 class Encoder:
     """Encodes text buffers with one tokenizer and remembers words' ids."""
 
     def __init__(self, vocabulary: str, mark: str = "<|endoftext|>"):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.folds = ignores_case(vocabulary)
         self.mark, self.mark_id = mark, self.tokenizer.token_to_id(mark)
         self._forget()
 
@@ -69,7 +91,8 @@ class Encoder:
             self._forget()
         starts = word_starts(data, offsets)
         ends = np.append(starts[1:], len(data))
-        hashes, which = np.unique(SpanHash(data)(starts, ends), return_inverse=True)
+        hashes, which = np.unique(
+            SpanHash(folded(data) if self.folds else data)(starts, ends), return_inverse=True)
         sample = np.zeros(len(hashes), np.int64)
         sample[which] = np.arange(len(starts))
         keys = hashes.tolist()

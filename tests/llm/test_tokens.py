@@ -2,9 +2,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from storepulse.llm import packing, simple8b, token_files
+from storepulse.llm import encoder, packing, simple8b, token_files
+from storepulse.llm.textbytes import text_bytes
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -69,3 +71,16 @@ def test_empty_table(spark, tmp_path):
     assert packing.pack_documents(none, words, 0).count() == 0
     token_files.write_token_ids(none, words, 1, str(tmp_path / "none"))
     assert token_files.read_token_ids(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_known_words_serve_other_cases_of_them():
+    """Capitals, blanks, accents that compose and the mark itself keep their ids."""
+    texts = ["the cat", " The\tcat", "\nTHE cat\r\nThe Cat", " J̌oy joy Joy", " ǰoy", " <|endOfText|> <|endoftext|>",
+             "<|EndOfText|>", " A", " a", "A", " İ İ i", "a  B\n\nb"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        words = vocabulary(name)
+        encode = encoder.Encoder(words)
+        for batch in (texts, texts[::-1]):
+            ids, offsets = encode(*text_bytes(pa.array(batch)))
+            for k, text in enumerate(batch):
+                assert ids[offsets[k]:offsets[k + 1]].tolist() == plain_ids(words, text, 0)[:-1], text
