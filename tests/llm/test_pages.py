@@ -47,6 +47,27 @@ def test_urls_without_labels_are_allowed_among_blocked_ones(spark):
     assert {r.page_id for r in found.where("verdict = 'allow'").collect()} == {50, 51}
 
 
+def test_deep_branches_are_told_apart(spark):
+    """A blocked branch below many segments takes no page of its neighbour with it."""
+    urls = [(k, f"http://a.org/x/y/z/u/bad/{k}") for k in range(60)]
+    urls += [(100 + k, f"http://a.org/x/y/z/u/good/{'pqr'[k % 3]}/{k}") for k in range(90)]
+    found = url_filter.judge_urls(
+        spark.createDataFrame(urls, "page_id long, url string"), {"a.org/x/y/z/u/bad/": "block"})
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(60))
+    assert found.where("template = '/x/y/z/u/bad/*'").count() == 60
+
+
+def test_alike_branches_are_judged_together(spark):
+    """Mostly blocked branches reject an unlabelled one of the same form, a few blocked pages do not."""
+    urls = [(1000 * part + k, f"http://{host}/{branch}/{k}") for first, host in ((0, "a.org"), (5, "b.org"))
+            for part, branch in enumerate("pqrst", first) for k in range(30)]
+    rules = {f"a.org/{branch}/": "block" for branch in "pqrs"} | {"b.org/p/": "block"}
+    found = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules)
+    blocked = {(r.host, r.path[1]) for r in found.where("verdict = 'block'").collect()}
+    assert blocked == {("a.org", branch) for branch in "pqrst"} | {("b.org", "p")}
+    assert url_filter.judge_urls(found.sparkSession.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_search_equals_all_products(spark):
     rows = [(k, [float((k * (j + 3)) % 17 - 8) for j in range(6)]) for k in range(300)]
     rows += [(300, None), (301, []), (302, [3.0]), (303, rows[5][1])]
