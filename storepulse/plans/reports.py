@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import business, cards, health, search
+from storepulse.operators import business, cards, health, search, topics
 from storepulse.sources.tables import ShopTables
 
 
@@ -195,3 +195,8 @@ def feedback_semantic_search(spark: SparkSession, root: str,
                              k: int = 10) -> DataFrame:
     """The ``k`` stored feedback texts closest to ``question`` (TF-IDF cosine)."""
     return search.feedback_semantic_search(ShopTables(spark, root).customer_feedback, question, k)
+
+
+def categorize_feedback(spark: SparkSession, root: str, n_topics: int = 8) -> DataFrame:
+    """Topic of every stored feedback text, learned from all of them."""
+    return topics.categorize_feedback(ShopTables(spark, root).customer_feedback, n_topics)
