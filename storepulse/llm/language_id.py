@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.textbytes import slices
@@ -25,10 +25,10 @@ from storepulse.sources.sinks import materialize, new_run_dir
 ORDER = 4
 SLICE_BYTES = 12 << 20  # texts that share one request for counts
 PIECE_BYTES = 1 << 20  # texts that are cut into sequences at once
-CALIBRATION_TEXTS = 2000
+TYPICAL = 0.995  # part of the labelled texts that the acceptance limit lets pass
 UNKNOWN = "und"
 CHARACTER = np.uint64(16)
-SCORES = "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean"
+SCORES = "doc_id long, labelled boolean, lang_pred string, score double, cross_entropy double"
 
 
 @functools.cache
@@ -171,13 +171,8 @@ def _entropies(texts: pa.ChunkedArray, counts: pa.Table, discounts: np.ndarray,
     return entropies, lengths
 
 
-def train(labelled: DataFrame) -> Models | None:
-    """Models of every language in ``labelled`` (lang, text), from all its texts.
-
-    A text's language is rejected later if its cross-entropy passes what 99.5
-    percent of about 2,000 labelled texts stay below.  None if there is no
-    labelled letter.
-    """
+def _learn(labelled: DataFrame) -> Models | None:
+    """Models of every language in ``labelled`` (lang, text), from all its texts, without a limit."""
     path = new_run_dir(labelled.sparkSession, "language_counts")
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     longest = materialize(labelled.mapInArrow(_count, "lang string, sequence long, n long").groupBy(
@@ -207,29 +202,12 @@ def train(labelled: DataFrame) -> Models | None:
             discounts[row.size - 1, row.lang] = np.clip(row.once / (row.once + 2 * row.twice), 0.1, 0.9)
         if row.size == 1:
             characters[row.lang] = row.n
-    models = Models(languages, discounts, characters, counts.where("size = 1").count(), counts)
-
-    share = min(1.0, CALIBRATION_TEXTS / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * CALIBRATION_TEXTS)
-    sample = materialize(sample.select(F.lit(0).cast("long").alias("doc_id"), "text"), f"{path}/sample")
-    least = identify_languages(sample, models).where(F.col("lang_pred") != UNKNOWN).select("cross_entropy").toArrow()
-    if len(least):
-        models.limit = float(np.quantile(least["cross_entropy"].to_numpy(), 0.995))
-    return models
+    return Models(languages, discounts, characters, counts.where("size = 1").count(), counts)
 
 
-def identify_languages(docs: DataFrame, models: Models | None) -> DataFrame:
-    """Language of every one of ``docs`` (doc_id, text).
-
-    ``lang_pred`` is the language with the lowest cross-entropy, ``und`` for null
-    texts and texts without letters; ``score`` is its share of belief against
-    the other languages, 0 for ``und``.  ``accepted`` is false where even the
-    best model fits worse than labelled texts do.
-    """
-    if models is None:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
-                           F.lit(0.0).alias("cross_entropy"), F.lit(False).alias("accepted"))
-    names, limit = np.array([*models.languages, UNKNOWN], object), models.limit
+def _scores(docs: DataFrame, models: Models) -> DataFrame:
+    """Best language and cross-entropy of every one of ``docs`` (doc_id, text, labelled)."""
+    names = np.array([*models.languages, UNKNOWN], object)
     facts = models.discounts, models.characters, models.alphabet
 
     def identify(texts: pa.Table, counts: pa.Table) -> pa.Table:
@@ -237,18 +215,61 @@ def identify_languages(docs: DataFrame, models: Models | None) -> DataFrame:
         best, least = entropies.argmin(axis=1), entropies.min(axis=1)
         belief = 1 / np.exp(-(entropies - least[:, None]) * np.minimum(lengths, 100)[:, None]).sum(axis=1)
         return pa.table({
-            "doc_id": texts["doc_id"], "lang_pred": pa.array(names[np.where(lengths > 0, best, -1)], pa.string()),
-            "score": np.where(lengths > 0, belief, 0.0), "cross_entropy": least,
-            "accepted": (lengths > 0) & (least <= limit)})
+            "doc_id": texts["doc_id"], "labelled": texts["labelled"],
+            "lang_pred": pa.array(names[np.where(lengths > 0, best, -1)], pa.string()),
+            "score": np.where(lengths > 0, belief, 0.0), "cross_entropy": least})
 
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SLICE_BYTES + 1))
-    texts = docs.select(part.alias("slice"), "doc_id", "text").groupBy("slice")
+    texts = docs.select(part.alias("slice"), "doc_id", "text", "labelled").groupBy("slice")
     counts = texts.applyInArrow(_asked, "slice long, size int, sequence long").join(
         models.counts, ["size", "sequence"]).select("slice", "size", "sequence", "parts")
     return texts.cogroup(counts.groupBy("slice")).applyInArrow(identify, SCORES)
 
 
+def _limit(scores: DataFrame) -> float:
+    """Cross-entropy, to four places, that all but a few of the labelled texts stay below."""
+    rounded = F.round("cross_entropy", 4)  # so few values that their counts fit one task
+    limit = scores.where(F.col("labelled") & (F.col("lang_pred") != UNKNOWN)).agg(
+        F.percentile(rounded, F.lit(TYPICAL))).first()[0]
+    return np.inf if limit is None else limit
+
+
+def _accepted(limit: float) -> Column:
+    return (F.col("lang_pred") != UNKNOWN) & (F.round("cross_entropy", 4) <= limit)
+
+
+def train(labelled: DataFrame) -> Models | None:
+    """Models of every language in ``labelled`` (lang, text), from all its texts.
+
+    A text's language is rejected later if its cross-entropy passes what 99.5
+    percent of all labelled texts stay below.  None if there is no labelled letter.
+    """
+    models = _learn(labelled)
+    if models is not None:
+        texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
+            F.monotonically_increasing_id().alias("doc_id"), "text", F.lit(True).alias("labelled"))
+        # written once, since ids may change when they are computed again
+        texts = materialize(texts, new_run_dir(labelled.sparkSession, "language_limit"))
+        models.limit = _limit(_scores(texts, models))
+    return models
+
+
+def identify_languages(docs: DataFrame, models: Models | None) -> DataFrame:
+    """Language of every one of ``docs`` (doc_id, text).
+
+    ``lang_pred`` is the language with the lowest cross-entropy, ``und`` for null
+    texts and texts without letters; ``score`` is its share of belief against
+    the other languages, 0 for ``und``.  ``accepted`` is false where even the
+    best model fits worse than labelled texts do.
+    """
+    if models is None:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(0.0).alias("cross_entropy"), F.lit(False).alias("accepted"))
+    return _scores(docs.select("doc_id", "text", F.lit(False).alias("labelled")), models).select(
+        "doc_id", "lang_pred", "score", "cross_entropy", _accepted(models.limit).alias("accepted"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document under ``root``.
 
@@ -256,5 +277,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    found = identify_languages(docs, train(docs.where(~held_out)))
+    models = _learn(docs.where(~held_out))
+    if models is None:
+        found = identify_languages(docs, None)
+    else:  # the labelled texts are scored with all others, so the limit needs no pass of its own
+        labelled = ~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull()
+        scores = materialize(_scores(docs.select("doc_id", "text", labelled.alias("labelled")), models),
+                             new_run_dir(spark, "language_scores"))
+        found = scores.withColumn("accepted", _accepted(_limit(scores)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")

@@ -29,6 +29,15 @@ def test_held_out_languages_are_found(spark):
     assert {r.lang_pred for r in language_id.identify_languages(odd, None).collect()} == {"und"}
 
 
+def test_limit_follows_from_all_labelled_texts(spark):
+    """One in 200 of the 6,000 invented texts passes it, neither more nor less."""
+    random.seed(4)
+    rows = [(k, "aa", invented("abcdefghij", 6)) for k in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = language_id.identify_languages(table, language_id.train(table))
+    assert found.where("NOT accepted").count() == 30
+
+
 def test_rare_languages_keep_their_counts_among_many(spark):
     texts = {f"l{k:03}": "".join(chr(0x4E00 + 40 * k + j) for j in range(40)) for k in range(500)}
     rows = [(lang, text) for k, (lang, text) in enumerate(texts.items()) for _ in range(4 if k < 300 else 1)]
