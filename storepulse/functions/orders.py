@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from storepulse.schemas import UNCOUNTED_ORDER_STATUSES
 
+LINES_PER_TASK = 500_000  # order lines that one task joins and frees of copies
+
 
 def is_counted_status(status: Column | str = "order_status") -> Column:
     """A counted order has a status that is not null and not exactly cancelled or
@@ -47,8 +49,14 @@ def lines_of_counted_orders(order_items: DataFrame, orders: DataFrame,
 
     The join shuffles both sides on ``order_id``; de-duplicating lines on
     ``(order_id, order_item_id)`` afterwards reuses that partitioning (copies of
-    a line share its order), so removing copies costs no extra exchange.
+    a line share its order), so removing copies costs no extra exchange.  Many
+    lines are dealt to as many tasks as keep each at ``LINES_PER_TASK``: merged by
+    bytes, narrow lines would fill a task's memory.
     """
+    parts = order_items.count() // LINES_PER_TASK + 1
+    if parts > 1:
+        order_items = order_items.repartition(parts, "order_id")
+        orders = orders.filter(is_counted_status()).repartition(parts, "order_id")
     counted = counted_orders(orders).select("order_id", *order_columns)
     return (order_items.join(counted, "order_id", "inner")
             .dropDuplicates(["order_id", "order_item_id"]))

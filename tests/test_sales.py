@@ -5,7 +5,10 @@ from decimal import Decimal as D
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from storepulse import schemas
+from storepulse.functions.orders import lines_of_counted_orders
 from storepulse.operators import sales as analyses
 from storepulse.operators import sql_statement
 from storepulse.plans import sales
@@ -56,3 +59,11 @@ def test_stock_reach_by_hand(spark):
     stock = spark.createDataFrame([(5, 1), (5, 0), (6, 0), (7, 9), (8, -2)], "product_id long, quantity_on_hand int")
     found = {r[0]: tuple(r)[1:] for r in analyses.stock_runout_forecast(stock, lines, shop, 10).collect()}
     assert found == {5: (1, 8, D("1.25")), 6: (0, 4, D(0)), 7: (9, 0, None), 8: (-2, 0, D(0))}
+
+
+def test_many_lines_are_shared_among_more_tasks(spark):
+    lines = spark.range(6_000_000).selectExpr("id AS order_item_id", "id DIV 3 AS order_id")
+    shop = spark.range(2_000_000).selectExpr("id AS order_id", "if(id % 2 = 0, 'paid', 'cancelled') AS order_status")
+    tasks = lines_of_counted_orders(lines, shop, []).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 3_000_000
+    assert max(r["count"] for r in tasks) < 250_000
