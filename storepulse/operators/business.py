@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.decimals import money, r2
 from storepulse.functions.orders import (
+    LINES_PER_TASK,
     counted_orders,
     line_total,
     lines_of_counted_orders,
     local_date,
 )
 
+SKETCHES = 4  # tasks that count the orders of one product
+
 
 def daily_revenue(orders: DataFrame, tz: str = "UTC") -> DataFrame:
     """Counted orders per calendar day in ``tz``: order count, sum of stored
@@ -67,11 +70,15 @@ def product_order_count_approx(products: DataFrame, order_items: DataFrame,
                                orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct counted orders per sold product (HyperLogLog++).
 
-    Avoids the exact distinct count's extra exchange on (product, order): each
-    task keeps one fixed-size sketch per product, so the shuffle is bounded by
-    the number of products whatever the order volume.
+    Each product has one fixed-size sketch in each task that holds lines of it.
+    Lines of a product are dealt to at most ``SKETCHES`` tasks, so that sketches
+    are bounded by the number of products whatever the order volume, and a best
+    seller's lines are still shared among tasks.
     """
-    lines = lines_of_counted_orders(order_items, orders, [])
+    lines = lines_of_counted_orders(order_items, orders, []).select("product_id", "order_id")
+    parts = order_items.count() // LINES_PER_TASK + 1
+    if parts > 1:
+        lines = lines.repartition(parts, "product_id", F.pmod(F.hash("order_id"), F.lit(SKETCHES)))
     sketch = (lines.groupBy("product_id")
               .agg(F.approx_count_distinct("order_id", rsd).alias("approx_order_count")))
     known = products.select("product_id")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.functions.orders import lines_of_counted_orders
+from storepulse.operators import business, sql_statement
 from storepulse.operators import sales as analyses
-from storepulse.operators import sql_statement
 from storepulse.plans import sales
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir, sf_dir
@@ -67,3 +67,11 @@ def test_many_lines_are_shared_among_more_tasks(spark):
     tasks = lines_of_counted_orders(lines, shop, []).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 3_000_000
     assert max(r["count"] for r in tasks) < 250_000
+
+
+def test_lines_of_a_product_meet_before_they_are_sketched(spark):
+    lines = spark.range(600_000).selectExpr("id AS order_item_id", "id DIV 3 AS order_id", "id % 3 AS product_id")
+    shop = spark.range(200_000).selectExpr("id AS order_id", "'paid' AS order_status")
+    found = business.product_order_count_approx(spark.range(2).withColumnRenamed("id", "product_id"), lines, shop)
+    assert "RepartitionByExpression [product_id" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r[0]: abs(r[1] - 200_000) < 8_000 for r in found.collect()} == {0: True, 1: True}
