@@ -6,7 +6,8 @@ are indexed in pairs, for which the prefix grows by one shingle per class of
 pairs.  Every candidate is verified on the full sets.
 
 Members of a crowded index entry are compared with a central one first, then with
-a growing number of others, and only while links do not connect them yet.
+a growing number of others, and only while links do not connect them yet.  So the
+comparisons follow the number of index rows, not the square of a group's size.
 """
 
 from __future__ import annotations
@@ -19,17 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
 from storepulse.llm.textbytes import SpanHash, mix, ragged, runs, slices, text_bytes
-from storepulse.sources.sinks import materialize, new_run_dir
+from storepulse.sources.sinks import materialize, new_run_dir, shuffles_removed
 
 FREQUENT = 16  # documents that hold a shingle which is indexed in pairs
 PAIRED_FROM = 10  # smaller sets have too few shingles to grow a prefix
 CLASS_SIZE = 40  # shingles of a set for each class of pairs
-PAIRS_EACH = 32  # candidate pairs per index row, above which documents meet only some of their entry first
+PAIRS_EACH = 4  # candidate pairs per row of an index entry, above which its documents meet only some others first
 _bytes = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
 SPACE = np.isin(_bytes, [9, 10, 11, 12, 13, 32])
@@ -167,51 +168,40 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(members: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
     """Links that connect all similar documents of an entry, directly or through others."""
     links = sets.sparkSession.createDataFrame([], "a long, b long")
-    members = members.withColumn("part", F.col("doc_id"))
+    members = materialize(members.withColumn("part", F.col("doc_id")), f"{path}/entries")
     for turn in itertools.count():
         parts = members.groupBy("entry", "part").agg(
             F.count_if("large").cast("double").alias("large"), F.count_if(~F.col("large")).cast("double").alias("small"))
         pairs = F.sum("large") * F.sum("small") - F.sum(F.col("large") * F.col("small"))
         unjoined = materialize(parts.groupBy("entry").agg(
-            pairs.alias("pairs"), F.sum(F.col("large") + F.col("small")).alias("size")).where("pairs > 0"), f"{path}/open{turn}")
-        members = materialize(members.join(unjoined.select("entry"), "entry"), f"{path}/members{turn}")
-        n_pairs, n_members = unjoined.agg(F.sum("pairs")).first()[0], members.count()
-        if not n_members:
+            pairs.alias("pairs"), F.sum(F.col("large") + F.col("small")).alias("size")).where("pairs > 0").select(
+            "entry", "size", (F.col("pairs") > PAIRS_EACH * 4 ** turn * F.col("size")).alias("crowded")), f"{path}/open{turn}")
+        if unjoined.isEmpty():
             return links
-        last = n_pairs <= PAIRS_EACH * n_members
-        met = members.where("NOT large")
-        if not last:  # the one whose shingles are most common, and four times as many others each turn
-            centre = members.groupBy("entry").agg(F.max(F.struct("common", "doc_id")).alias("centre"))
-            drawn = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col("size") / 4 ** turn)) == 0
-            met = members.join(unjoined.select("entry", "size"), "entry").join(centre, "entry").where(
-                drawn | (F.col("doc_id") == F.col("centre.doc_id"))).dropDuplicates(["entry", "doc_id"])
+        members = materialize(members.join(unjoined, "entry"), f"{path}/members{turn}")
+        # a crowded entry's members meet the one whose shingles are most common, and four times as many others each turn
+        crowded = members.where("crowded")
+        centre = crowded.groupBy("entry").agg(F.max(F.struct("common", "doc_id")).alias("centre"))
+        drawn = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col("size") / 4 ** turn)) == 0
+        some = crowded.join(centre, "entry").where(
+            drawn | (F.col("doc_id") == F.col("centre.doc_id"))).dropDuplicates(["entry", "doc_id"]).drop("centre")
+        met = members.where("NOT crowded AND NOT large").unionByName(some)
         other = met.select("entry", *(F.col(c).alias(f"{c}_") for c in ("doc_id", "n", "most", "part")))
         possible = (100 + percent) * F.least("most", "most_") >= percent * (F.col("n") + F.col("n_"))
-        pairs = members.join(other, "entry").where(F.expr("part != part_") & possible)
-        if last:
-            pairs = pairs.where("large AND n_ <= n")
+        pairs = members.join(other, "entry").where(
+            F.expr("part != part_ AND (crowded OR large AND n_ <= n)") & possible)
         pairs = pairs.select(F.least("doc_id", "doc_id_").alias("a"), F.greatest("doc_id", "doc_id_").alias("b")).distinct()
         links = links.unionAll(materialize(_verified(pairs, sets, percent), f"{path}/links{turn}"))
-        if last:
+        if unjoined.where("crowded").isEmpty():
             return links
         part = connected_components(links).withColumnRenamed("node", "doc_id")
-        members = members.join(met.select("entry", "doc_id"), ["entry", "doc_id"], "left_anti").join(
-            part, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
+        members = crowded.drop("size", "crowded").join(some.select("entry", "doc_id"), ["entry", "doc_id"], "left_anti").join(
+            part, "doc_id", "left").withColumn("part", F.coalesce("component", "part")).drop("component")
 
 
-def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of ``docs`` (doc_id, text) whose shingle sets overlap by ``percent`` or more.
-
-    Words are separated by ASCII white space and compared without ASCII case; a
-    text of fewer than ``shingle_words`` words is one shingle.  The result has
-    doc_id, n_shingles and component_id, the smallest doc_id that links reach.
-    Null and blank texts are linked with nothing.  Other columns are ignored.
-
-    Equal sets are joined as one.  Sets whose lowest hashes hardly occur
-    elsewhere have no partner and leave before the full sets are compared.
-    """
-    path = new_run_dir(docs.sparkSession, "shingle_join")
-    texts = docs.select("doc_id", "text")
+def _signed_and_linked(texts: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Size of each text's set, and links that connect all similar texts."""
+    path = new_run_dir(texts.sparkSession, "shingle_join")
     signed = materialize(texts.mapInArrow(
         _sign(shingle_words, percent), "doc_id long, n_shingles long, key long, check long, lowest array<long>"),
         f"{path}/signed")
@@ -221,23 +211,36 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     copies = materialize(signed.select("doc_id", *same).join(first, same).where("doc_id != first").select(
         "doc_id", "first"), f"{path}/copies")
 
+    documents = F.count("*").over(Window.partitionBy("shingle")).alias("documents")
     lowest = signed.join(copies, "doc_id", "left_anti").select("doc_id", "n_shingles", F.explode("lowest").alias("shingle"))
-    repeated = lowest.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     least = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 20)  # what the smallest partner must share
-    likely = materialize(lowest.join(repeated, "shingle").groupBy("doc_id", "n_shingles").agg(
+    likely = materialize(lowest.select("*", documents).where("documents > 1").groupBy("doc_id", "n_shingles").agg(
         F.count("*").alias("shared")).where(F.col("shared") >= least).select("doc_id"), f"{path}/likely")
 
     sets = materialize(texts.join(likely.hint("merge"), "doc_id").mapInArrow(
         _full_sets(shingle_words), "doc_id long, shingles array<long>"), f"{path}/sets")
     listed = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    held = listed.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
-    held = listed.join(held, "shingle").groupBy("doc_id", "n").agg(
+    held = listed.select("*", documents).where("documents > 1").groupBy("doc_id", "n").agg(
         F.array_sort(F.collect_list(F.struct("documents", "shingle"))).alias("held"))
     members = held.select("doc_id", F.col("n").cast("long"), "held.documents", "held.shingle").mapInArrow(
         _index(percent), "entry long, most long, large boolean, doc_id long, n long, common double")
-    links = _links(members, sets, percent, path)
+    return signed, _links(members, sets, percent, path).unionAll(copies)
+
 
-    component = connected_components(links.unionAll(copies)).withColumnRenamed("node", "doc_id")
+def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of ``docs`` (doc_id, text) whose shingle sets overlap by ``percent`` or more.
+
+    Words are separated by ASCII white space and compared without ASCII case; a
+    text of fewer than ``shingle_words`` words is one shingle.  The result has
+    doc_id, n_shingles and component_id, the smallest doc_id that links reach.
+    Null and blank texts are linked with nothing.  Other columns are ignored.
+
+    Equal sets are joined as one.  Sets whose lowest hashes hardly occur
+    elsewhere have no partner and leave before the full sets are compared.
+    """
+    with shuffles_removed(docs.sparkSession):
+        signed, links = _signed_and_linked(docs.select("doc_id", "text"), shingle_words, percent)
+        component = connected_components(links).withColumnRenamed("node", "doc_id")
     return signed.select("doc_id", "n_shingles").join(component, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

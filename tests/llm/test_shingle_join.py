@@ -48,3 +48,18 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, pairs_each, size, p
 
 def test_no_documents(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_comparisons_follow_the_size_of_a_group(spark, monkeypatch):
+    compared = []
+
+    def verified(pairs, sets, percent, verify=shingle_join._verified):
+        compared.append(pairs.count())
+        return verify(pairs, sets, percent)
+
+    monkeypatch.setattr(shingle_join, "_verified", verified)
+    words = " ".join(f"w{k}" for k in range(60))
+    rows = [(k, f"{words} own{k}", "own") for k in range(60)]  # made up: each differs in its last word
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row.component_id for row in found} == {0}
+    assert sum(compared) < 6 * len(rows)
