@@ -18,6 +18,16 @@ def plain_ids(vocabulary: str, text: str | None, end_id: int) -> list[int]:
     return Tokenizer.from_str(vocabulary).encode(text or "", add_special_tokens=False).ids + [end_id]
 
 
+def test_hashes_that_share_a_place_keep_their_own_numbers():
+    index = encoder.HashIndex()
+    assert (index.find(np.array([0, 7], np.uint64)) == -1).all()
+    hashes = np.append(np.arange(90_000, dtype=np.uint64) << np.uint64(12), np.arange(1, 500, dtype=np.uint64))
+    for part in np.array_split(hashes, 40):
+        index.add(part)
+    assert (index.find(hashes) == np.arange(len(hashes))).all()
+    assert (index.find(hashes + np.uint64(1 << 50)) == -1).all()
+
+
 def test_simple8b_returns_every_id():
     rng = np.random.default_rng(0)
     texts = [np.zeros(0, np.uint32), np.zeros(1000, np.uint32), np.array([0, 1, 2 ** 32 - 1, 5] * 100, np.uint32),
