@@ -35,6 +35,7 @@ def test_failed_run_leaves_every_name_on_its_old_version(spark, monkeypatch):
     def values(database):
         return [published.read_published(spark, database, t).first().v for t in ("a", "b")]
 
+    of_session = spark.sql("SHOW VIEWS").where("isTemporary").count()  # listed in every database
     published.publish({"a": spark.sql("SELECT 1 AS v"), "b": spark.sql("SELECT 1 AS v")}, "halfway")
     reader = published.read_published(spark, "halfway", "a")
     with pytest.raises(Exception, match="stopped on purpose"):
@@ -44,7 +45,7 @@ def test_failed_run_leaves_every_name_on_its_old_version(spark, monkeypatch):
     published.publish({"a": spark.sql("SELECT 3 AS v"), "b": spark.sql("SELECT 3 AS v")}, "halfway")
     assert values("halfway") == [3, 3]
     assert reader.first().v == 1  # who began with the old version finishes with it
-    assert spark.sql("SHOW VIEWS IN halfway").count() == 2
+    assert spark.sql("SHOW VIEWS IN halfway").count() == 2 + of_session
 
 
 def test_order_whose_discounts_are_all_null_gets_zero(spark):
